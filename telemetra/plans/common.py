@@ -40,8 +40,8 @@ VALID_READINGS_CTE = """valid AS (
 
 
 def java_text_sql(x: str) -> str:
-    """DuckDB text of a double in Java's layout (plain between 1e-3 and 1e7)."""
-    return (f"(CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' "
+    """DuckDB text of a double in Java's layout (NaN detected from its text)."""
+    return (f"(CASE WHEN lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan') THEN 'NaN'::VARCHAR "
             f"WHEN {x} <> 0 AND (abs({x}) >= 1e7 OR abs({x}) < 1e-3) THEN "
             f"regexp_replace(printf('%.15e', {x}), '\\.?0*e\\+?(-?)0*([0-9])', '.0E\\1\\2') "
             f"ELSE CAST({x} AS VARCHAR) END)")

@@ -70,7 +70,7 @@ def connect_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return connect_values(readings(spark, data_dir), "id", lines(spark, data_dir), "msg_key")
 
 
-_SPLIT_SQL = """split AS (
+MESSAGE_OUTCOMES_CTE = """split AS (
   SELECT *,
     CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
          ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
@@ -89,26 +89,26 @@ outcome AS (
   FROM checked)"""
 
 #: Typed readings from the well-formed messages.
-PARSE_READING_LINES_SQL = f"""WITH {_SPLIT_SQL}
+PARSE_READING_LINES_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
 SELECT arrival_seq, f1 AS id, CAST(f2 AS BIGINT) AS ts, CAST(t3 AS DOUBLE) AS temperature
 FROM outcome WHERE outcome = 'ok'"""
 
 #: Raw first three fields of messages with at least three fields.
-PARSE_RAW_FIELDS_SQL = f"""WITH {_SPLIT_SQL}
+PARSE_RAW_FIELDS_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
 SELECT arrival_seq, f1 AS id_text, f2 AS ts_text, f3 AS temperature_text
 FROM checked WHERE len(f) >= 3"""
 
 #: Message counts per topic and parse outcome.
-MESSAGE_QUALITY_REPORT_SQL = f"""WITH {_SPLIT_SQL}
+MESSAGE_QUALITY_REPORT_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
 SELECT topic, outcome, count(*)::BIGINT AS messages FROM outcome GROUP BY topic, outcome"""
 
 #: Relay of the input topic's messages as tuple text.
-KAFKA_RELAY_SQL = f"""WITH {_SPLIT_SQL}
+KAFKA_RELAY_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
 SELECT arrival_seq, '(' || f1 || ',' || f2 || ',' || f3 || ')' AS value
 FROM checked WHERE len(f) >= 3 AND topic = 'telemetry.raw'"""
 
 #: Every message line as tuple text.
-FILE_TO_TOPIC_SQL = f"""WITH {_SPLIT_SQL}
+FILE_TO_TOPIC_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
 SELECT arrival_seq, '(' || f1 || ',' || f2 || ',' || f3 || ')' AS value
 FROM checked WHERE len(f) >= 3"""
 

@@ -45,7 +45,18 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(watch_pattern(table_path(data_dir, name)))
+
+
+def watch_pattern(path: str) -> str:
+    """A path the streaming file source can watch.
+
+    The source lists a folder or a glob; a table stored as a single file is
+    turned into a glob that matches exactly that file.
+    """
+    if path.endswith(".parquet"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def literal_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
