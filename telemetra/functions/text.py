@@ -29,13 +29,14 @@ def _let(value: Column, body) -> Column:
 
 
 def _shortest_scientific(x: Column) -> Column:
-    """The first of 1..17 significant digits that reads back as ``x``, as ``d.dddE+nn``."""
-    candidates = [
-        F.get(F.filter(F.array(F.format_string(f"%.{digits - 1}E", x)),
-                       lambda t: t.cast("double") == x), 0)
-        for digits in range(1, 18)
-    ]
-    return F.coalesce(*candidates)
+    """The first of 1..17 significant digits that reads back as ``x``, as ``d.dddE+nn``.
+
+    One ``printf`` inside a lambda over the precisions keeps the generated
+    code small; the search only runs for the rare values that need it.
+    """
+    texts = F.transform(F.sequence(F.lit(0), F.lit(16)),
+                        lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("E")), x))
+    return F.get(F.filter(texts, lambda t: t.cast("double") == x), 0)
 
 
 def _java_layout(sci: Column) -> Column:
@@ -63,13 +64,17 @@ def _java_layout(sci: Column) -> Column:
 
 
 def java_double_text(x: Column) -> Column:
-    """A double as Java's shortest text; null stays null."""
-    def pick(cast: Column) -> Column:
-        return (F.when(F.isnan(x) | (F.abs(x) == float("inf")), cast)
-                 .when(_significant_digits(cast) >= _LONG_DIGITS,
-                       _java_layout(_shortest_scientific(x)))
-                 .otherwise(cast))
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(_let(x.cast("string"), pick))
+    """A double as Java's shortest text; null stays null.
+
+    The JVM's own rendering is used as it is unless it has 16 or more
+    significant digits, where it may not be the shortest; only those rare
+    values take the digit-by-digit search.
+    """
+    cast = x.cast("string")
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+             .when(F.isnan(x) | (F.abs(x) == float("inf")), cast)
+             .when(_significant_digits(cast) >= _LONG_DIGITS, _java_layout(_shortest_scientific(x)))
+             .otherwise(cast))
 
 
 def null_text(value: Column) -> Column:

@@ -29,8 +29,16 @@ def bounded_rows(small: DataFrame, limit: int = MAX_RULES) -> DataFrame:
 
 
 def _empty_reports(spark: SparkSession, base: str, column: str, names: Sequence[str]) -> None:
+    """Create each named report as a folder holding one empty part file."""
+    if not names:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
-        spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{base}/{column}={name}")
+        folder = jvm.org.apache.hadoop.fs.Path(f"{base}/{column}={name}")
+        fs = folder.getFileSystem(conf)
+        fs.mkdirs(folder)
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, "part-00000.txt"), True).close()
 
 
 def fanout_rows(records: DataFrame, tags: DataFrame, all_name: str = "86") -> DataFrame:
