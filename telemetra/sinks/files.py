@@ -44,19 +44,37 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None,
     return reader.text(path).select(*partition_cols, "value")
 
 
+def _digest(df: DataFrame, group: Sequence[str], line: str) -> DataFrame:
+    """Per group: line count and an order-free checksum of the lines.
+
+    The checksum is a sum of 64-bit line hashes held as a decimal, so it
+    cannot overflow; both aggregates combine map-side.
+    """
+    return df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64(F.col(line)).cast("decimal(38,0)")).alias("_h"))
+
+
 def confirm_written(expected: DataFrame, written: DataFrame, group: Sequence[str],
                     line: str = "line") -> DataFrame:
-    """The expected rows whose lines the files hold exactly as often as expected.
+    """The expected rows of every group whose written lines match exactly.
 
     ``expected`` has ``*group, line`` and any other columns (such as the
     arrival position a line came from); ``written`` is the read-back with
-    ``*group, value``. Lines are compared per group by count, so identical
-    lines (re-sent copies) need no pairing and no group is ever collected;
-    a missing, extra or altered line drops its whole group from the result.
+    ``*group, value``. Each group (one output file or folder) is compared by
+    line count and a checksum of its lines as a multiset, so the check costs
+    two aggregations whatever the skew, and no line is ever paired with
+    another. A group with a missing, extra or altered line is left out.
     """
-    keys = [*group, line]
-    want = expected.groupBy(*keys).agg(F.count(F.lit(1)).alias("_want"))
-    got = (written.withColumnRenamed("value", line)
-           .groupBy(*keys).agg(F.count(F.lit(1)).alias("_got")))
-    agreed = want.join(got, on=keys, how="inner").filter(F.col("_want") == F.col("_got")).select(*keys)
-    return expected.join(agreed, on=keys, how="left_semi").select(*expected.columns)
+    keys = list(group) or ["_g"]
+    if not group:
+        expected = expected.withColumn("_g", F.lit(0))
+        written = written.withColumn("_g", F.lit(0))
+    want = _digest(expected, keys, line)
+    got = _digest(written.withColumnRenamed("value", line), keys, line).select(
+        *keys, F.col("_n").alias("_n_got"), F.col("_h").alias("_h_got"))
+    agreed = (want.join(got, on=keys, how="inner")
+              .filter((F.col("_n") == F.col("_n_got")) & (F.col("_h") == F.col("_h_got")))
+              .select(*keys))
+    out = expected.join(agreed, on=keys, how="left_semi")
+    return out.drop("_g") if not group else out
