@@ -36,6 +36,7 @@ PREV_MIN = "prev_min"
 PREV_MAX = "prev_max"
 PREV_LAST = "prev_last"      # value of the latest earlier block that has one
 NEXT_FIRST = "next_first"    # value of the earliest later block that has one
+NEXT_MIN = "next_min"
 ALL_MAX = "all_max"
 ALL_MIN = "all_min"
 ALL_SUM = "all_sum"
@@ -82,6 +83,8 @@ def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry]) -
             out = F.last(value, ignorenulls=True).over(before)
         elif c.mode == NEXT_FIRST:
             out = F.first(value, ignorenulls=True).over(after)
+        elif c.mode == NEXT_MIN:
+            out = F.min(value).over(after)
         elif c.mode == ALL_MAX:
             out = F.max(value).over(whole)
         elif c.mode == ALL_MIN:

@@ -116,3 +116,85 @@ def lateness_counts(classified: DataFrame, key: str = "id") -> DataFrame:
     out = classified.groupBy(key, "_start").agg(n(ON_TIME), n(LATE_OK), n(TOO_LATE))
     return out.select(key, F.timestamp_seconds("_start").alias("window_start"),
                       ON_TIME, LATE_OK, TOO_LATE)
+
+
+def with_idle_aware_watermark(df: DataFrame, partitions: int = 4, idle_s: float = 1.0,
+                              delay_s: int = 3, order: str = "seq", ts: str = "ts",
+                              clock: str = "arrived_at", source: str = "id",
+                              width: int = C.DEFAULT_WIDTH) -> DataFrame:
+    """Add ``partition`` and the watermark across input partitions, ignoring idle ones.
+
+    Readings arrive on ``partitions`` input partitions chosen by hashing
+    ``source`` (as a keyed topic places them). When a reading arrives, each
+    partition that delivered a reading within the last ``idle_s`` seconds of
+    the arrival clock holds the watermark at its largest event time; silent
+    partitions do not hold it back. The watermark is the smallest of those,
+    minus the delay, and never decreases; it is null until some partition
+    has delivered.
+    """
+    part = F.pmod(F.xxhash64(F.col(source)), F.lit(partitions)).cast("int")
+    df = C.with_block(df.withColumn("partition", part), order, width)
+    carries = []
+    for p in range(partitions):
+        mine = F.col("partition") == p
+        carries += [C.Carry(f"_arr{p}", F.max(F.when(mine, F.col(clock))), C.PREV_MAX),
+                    C.Carry(f"_ts{p}", F.max(F.when(mine, F.col(ts))), C.PREV_MAX)]
+    df = C.attach_carry(df, [], carries)
+    before = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    idle_us = int(idle_s * 1_000_000)
+    holds = []
+    for p in range(partitions):
+        mine = F.col("partition") == p
+        last_arrival = F.greatest(F.col(f"_arr{p}"), F.max(F.when(mine, F.col(clock))).over(before))
+        largest = F.greatest(F.col(f"_ts{p}"), F.max(F.when(mine, F.col(ts))).over(before))
+        active = (F.unix_micros(F.col(clock)) - F.unix_micros(last_arrival)) <= idle_us
+        holds.append(F.when(active, largest))
+    candidate = F.least(*holds) - F.lit(delay_s) if len(holds) > 1 else holds[0] - F.lit(delay_s)
+    df = df.withColumn("_candidate", candidate).drop(*[c.name for c in carries])
+    df = C.attach_carry(df, [], [C.Carry("_c_wm", F.max("_candidate"), C.PREV_MAX)])
+    upto = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    wm = F.greatest(F.col("_c_wm"), F.max("_candidate").over(upto))
+    return df.withColumn("watermark", wm).drop("_candidate", "_c_wm", C.BLOCK)
+
+
+def inactivity_timers(df: DataFrame, timeout_s: int = 10, delay_s: int = 3, key: str = "id",
+                      order: str = "seq", ts: str = "ts", width: int = C.DEFAULT_WIDTH,
+                      value_width: int = 3600) -> DataFrame:
+    """Event-time timers: each reading deletes its key's pending timer and sets one at ts + timeout.
+
+    The watermark advances after every reading (largest ts so far minus the
+    delay). A timer fires when the watermark reaches its deadline, at the
+    first reading from then on (the one setting it, if already overdue), as
+    long as the key's next reading has not deleted it first; timers still
+    pending at the end of the input fire then (``fired_by`` null). One row per
+    fired timer: ``key, set_by, deadline, fired_by``.
+
+    Finding the first reading whose watermark reaches a deadline is a lookup
+    in the non-decreasing watermark; it runs on the block-carry plan over
+    blocks of event time, with no global sort.
+    """
+    from telemetra.operators.alerts import next_value
+
+    traced = C.with_block(df, order, width)
+    traced = C.attach_carry(traced, [], [C.Carry("_c_max", F.max(ts), C.PREV_MAX)])
+    upto = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    traced = traced.withColumn("_wm", F.greatest(F.col("_c_max"), F.max(ts).over(upto)) - F.lit(delay_s)) \
+        .drop("_c_max", C.BLOCK)
+    timers = next_value(traced.select(key, order, ts), key, order, order, width, name="_next")
+    steps = traced.select(F.col("_wm").alias("_v"), F.col(order).alias("_s"), F.lit(0).alias("_kind"))
+    asks = timers.select((F.col(ts) + F.lit(timeout_s)).alias("_v"), F.col(order).alias("_s"),
+                         F.lit(1).alias("_kind"), key, "_next")
+    both = steps.select("_v", "_s", "_kind", F.lit(None).cast("string").alias(key),
+                        F.lit(None).cast("bigint").alias("_next")).unionByName(asks)
+    both = C.with_block(both, "_v", value_width)
+    both = C.attach_carry(both, [], [C.Carry("_c_first", F.min(F.when(F.col("_kind") == 0, F.col("_s"))),
+                                             C.NEXT_MIN)])
+    by_value = Window.partitionBy(C.BLOCK).orderBy(F.desc("_v"), F.asc("_kind")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    reach = F.least(F.col("_c_first"), F.min(F.when(F.col("_kind") == 0, F.col("_s"))).over(by_value))
+    found = both.withColumn("_reach", reach).filter(F.col("_kind") == 1)
+    fired_by = F.when(F.col("_reach").isNotNull(), F.greatest(F.col("_reach"), F.col("_s")))
+    out = found.withColumn("fired_by", fired_by).filter(
+        F.col("_next").isNull() | (F.col("fired_by").isNotNull() & (F.col("fired_by") < F.col("_next"))))
+    return out.select(key, F.col("_s").alias("set_by"),
+                      F.timestamp_seconds("_v").alias("deadline"), "fired_by")
