@@ -104,3 +104,34 @@ def dedupe_within(stream: DataFrame, identity: list[str], event_time: str,
     state store stays bounded on an unbounded stream.
     """
     return stream.withWatermark(event_time, retention).dropDuplicatesWithinWatermark(identity)
+
+
+def drain(query: StreamingQuery, input_rows: int, extra_batches: int = 2, timeout_s: float = 120.0) -> None:
+    """Run a bounded replay to its end, then stop the query.
+
+    Waits until ``input_rows`` rows have been consumed and ``extra_batches``
+    further batches have run (so the last watermark and timeouts take
+    effect), or until ``timeout_s`` passes, which raises. For queries that
+    keep scheduling batches, such as those serving processing-time
+    timeouts, where ``processAllAvailable`` would not return.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    done_at = None
+    try:
+        while time.monotonic() < deadline:
+            if query.exception() is not None:
+                raise query.exception()
+            progress = query.recentProgress
+            consumed = sum(p["numInputRows"] for p in progress)
+            if progress and consumed >= input_rows:
+                last = progress[-1]["batchId"]
+                if done_at is None:
+                    done_at = last
+                if last >= done_at + extra_batches:
+                    return
+            time.sleep(0.2)
+        raise TimeoutError(f"query did not drain {input_rows} rows in {timeout_s} s")
+    finally:
+        query.stop()
