@@ -61,6 +61,16 @@ def make_window_function(size_s: int = 15, lateness_s: int = 60, wake_ms: int =
         wm = wm_ms // 1000 if wm_ms > 0 else None
         windows = _windows(state)
         out = []
+
+        def fire_due():
+            for start in sorted(windows):
+                win = windows[start]
+                if not win[4] and wm >= start + size_s:
+                    win[4] = True
+                    out.append(("on_time", sensor, start, win[2], win[0], win[1], win[3], None, None, None))
+
+        if wm is not None:
+            fire_due()
         if not state.hasTimedOut:
             rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
             for seq, ts, temp in zip(rows["seq"], rows["ts"], rows["temperature"]):
@@ -79,11 +89,6 @@ def make_window_function(size_s: int = 15, lateness_s: int = 60, wake_ms: int =
                     win[4] = True
                     out.append(("late", sensor, start, seq, win[0], ts, win[3], None, None, None))
         if wm is not None:
-            for start in sorted(windows):
-                win = windows[start]
-                if not win[4] and wm >= start + size_s:
-                    win[4] = True
-                    out.append(("on_time", sensor, start, win[2], win[0], win[1], win[3], None, None, None))
             for start in [s for s in windows if wm >= s + size_s + lateness_s]:
                 del windows[start]
         if windows:
