@@ -69,3 +69,68 @@ def jump_alert_stream(readings: DataFrame, threshold: float = 10.0, key: str = "
             .transformWithStateInPandas(statefulProcessor=JumpAlertProcessor(threshold, order),
                                         outputStructType=JUMP_OUTPUT, outputMode="Append",
                                         timeMode="None"))
+
+
+STATE_OUTPUT = StructType([
+    StructField("seq", LongType()), StructField("id", StringType()),
+    StructField("running_count", LongType()), StructField("first_temperature", DoubleType()),
+    StructField("ts", LongType()),
+])
+
+
+class ReadingStateProcessor(StatefulProcessor):
+    """Per-sensor keyed state, updated on every reading in arrival order.
+
+    * value state ``count``: readings so far;
+    * list state ``ids``: the sensor id appended on every reading, never cleared;
+    * map state ``counts``: id -> readings so far (one entry, the key itself);
+    * value state ``first``: the first reading's temperature (the reduced
+      reading keeps it and takes each new reading's ts).
+
+    Emits one row per reading: ``seq, id, running_count, first_temperature, ts``.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
+        self.ids = handle.getListState("ids", StructType([StructField("id", StringType())]))
+        self.counts = handle.getMapState("counts", StructType([StructField("id", StringType())]),
+                                         StructType([StructField("n", LongType())]))
+        self.first = handle.getValueState("first", StructType([StructField("t", DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        sensor = key[0]
+        before = self.count.get()[0] if self.count.exists() else 0
+        counts = before + pd.RangeIndex(1, len(batch) + 1).to_numpy()
+        if self.first.exists():
+            first = self.first.get()[0]
+        else:
+            first = batch["temperature"].iloc[0]
+            self.first.update((None if pd.isna(first) and not _is_nan(first) else float(first),))
+        total = int(counts[-1])
+        self.count.update((total,))
+        self.counts.updateValue((sensor,), (total,))
+        self.ids.appendList(pd.DataFrame({"id": [sensor] * len(batch)}))
+        yield pd.DataFrame({
+            "seq": batch["seq"].astype("int64").to_numpy(),
+            "id": sensor,
+            "running_count": counts.astype("int64"),
+            "first_temperature": first,
+            "ts": batch["ts"].astype("Int64").to_numpy(),
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def _is_nan(value) -> bool:
+    return isinstance(value, float) and value != value
+
+
+def reading_state_stream(readings: DataFrame) -> DataFrame:
+    """Running count and reduced reading per sensor, kept in checkpointed keyed state."""
+    return (readings.filter(readings["id"].isNotNull()).select("id", "seq", "ts", "temperature")
+            .groupBy("id")
+            .transformWithStateInPandas(statefulProcessor=ReadingStateProcessor(),
+                                        outputStructType=STATE_OUTPUT, outputMode="Append",
+                                        timeMode="None"))

@@ -134,3 +134,26 @@ def test_dedupe_within_watermark(spark, retention):
         .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted(r.msg_offset for r in spark.read.parquet(f"{work}/out").collect()) == [5, 6]
+
+
+def test_reading_state_stream_matches_batch_across_restart(spark):
+    from telemetra.operators import rolling
+
+    rows = _readings(90)
+    rows = [(s, k, None if s % 17 == 0 else ts, None if s % 13 == 0 else t, a) for s, k, ts, t, a in rows]
+    schema = "seq bigint, id string, ts bigint, temperature double, arrived_at timestamp"
+    landing = _landing(spark, rows, schema, 3)
+    work = tempfile.mkdtemp(prefix="state-")
+    for _ in range(2):
+        q = (stateful.reading_state_stream(_stream(spark, landing, schema)).writeStream
+             .foreachBatch(_collect_batches(f"{work}/out"))
+             .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = sorted((r.seq, r.running_count, repr(r.first_temperature), r.ts)
+                 for r in spark.read.parquet(f"{work}/out").collect())
+    df = spark.createDataFrame(rows, schema)
+    counted = rolling.running_count(df.select("seq", "id"))
+    first = rolling.first_value_and_current(df.select("seq", "id", "ts", "temperature"))
+    want = sorted((r.seq, r.running_count, repr(r.first_temperature), r.ts)
+                  for r in counted.join(first, ["seq", "id"]).collect())
+    assert got == want
