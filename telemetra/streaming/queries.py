@@ -10,6 +10,7 @@ repeating output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.functions.text import record_text
-from telemetra.operators.orders import order_rows
 from telemetra.operators.parsing import relay_values
 from telemetra.operators.wordcount import word_counts
 from telemetra.sinks.tables import stream_table
@@ -39,10 +39,22 @@ def ingest_readings(stream: DataFrame, table: str, checkpoint: str, available_no
                         available_now=available_now)
 
 
+#: The order stream as table rows, in SQL over a view of the stream.
+ORDER_ROWS_SQL = """SELECT user_id, amount AS order_amount,
+  DATE_FORMAT(ts, 'yyyy-MM-dd') AS dt, DATE_FORMAT(ts, 'HH') AS h, DATE_FORMAT(ts, 'mm') AS m
+FROM {view}"""
+
+
 def ingest_orders(stream: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                   trigger_seconds: int = 10) -> StreamingQuery:
-    """Append orders with day, hour and minute strings to the table partitioned by user."""
-    rows = order_rows(stream).select("order_amount", "dt", "h", "m", "user_id")
+    """Append orders with day, hour and minute strings to the table partitioned by user.
+
+    The stream is registered as a temporary view and shaped in SQL.
+    """
+    view = f"orders_{uuid.uuid4().hex[:8]}"
+    stream.createOrReplaceTempView(view)
+    rows = stream.sparkSession.sql(ORDER_ROWS_SQL.format(view=view)).select(
+        "order_amount", "dt", "h", "m", "user_id")
     return stream_table(rows, table, checkpoint, ["user_id"], trigger_seconds=trigger_seconds,
                         available_now=available_now)
 

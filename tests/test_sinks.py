@@ -109,3 +109,19 @@ def test_jdbc_upsert_replay_and_exact_keys(spark):
     jdbc.upsert(second, url, "temps", "id", ["id", "temp"], column_types="id VARCHAR(64)")
     got = sorted((r.id, r.temp) for r in jdbc.read_table(spark, url, "temps").collect())
     assert got == [("a", 3.0), ("a ", 4.0), ("b", 2.0)]
+
+
+def test_sql_table_insert_by_name(spark):
+    location = tempfile.mkdtemp(prefix="sqltable-") + "/orders"
+    name = f"orders_{uuid.uuid4().hex[:6]}"
+    tables.create_csv_table(spark, name, "user_id string, order_amount double, dt string, h string, m string",
+                            ["user_id"], location)
+    rows = spark.createDataFrame([("u1", 2.5, "2026-03-02", "00", "05"), (None, None, "2026-03-02", "01", None)],
+                                 "user_id string, order_amount double, dt string, h string, m string")
+    tables.insert_by_name(spark, name, rows.select("m", "h", "dt", "order_amount", "user_id"))
+    got = sorted((repr(r.user_id), repr(r.order_amount), repr(r.dt)) for r in spark.table(name).collect())
+    assert got == sorted([(repr("u1"), repr(2.5), repr("2026-03-02")), (repr(None), repr(None), repr("2026-03-02"))])
+    back = tables.read_table(spark, location, [("order_amount", "double"), ("dt", "string"), ("h", "string"),
+                                               ("m", "string")], ["user_id"])
+    assert back.count() == 2
+    spark.sql(f"DROP TABLE {name}")
