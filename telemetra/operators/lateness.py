@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import carry as C
 from telemetra.operators.windows import tumbling_start
+from telemetra.session import checkpoint_root
 
 ON_TIME = "on_time"
 LATE_OK = "late_ok"
@@ -36,20 +37,22 @@ def with_watermark_trace(df: DataFrame, delay_s: int = 3, order: str = "seq", ts
 
 
 def with_periodic_watermark(df: DataFrame, interval_ms: int = 50, delay_s: int = 3,
-                            ts: str = "ts", clock: str = "arrived_at") -> DataFrame:
+                            ts: str = "ts", clock: str = "arrived_at", width: int = 1 << 16) -> DataFrame:
     """Add the watermark a periodic generator had emitted when each row arrived.
 
     The generator tracks the largest ts and, at every tick of ``interval_ms``
     on the arrival clock, emits it minus the delay; a row arriving between
-    two ticks sees the value emitted at the earlier one.
+    two ticks sees the value emitted at the earlier one. The per-tick maxima
+    are combined across ticks on the block-carry plan, so no task sees every
+    tick of a long stream.
     """
     period_us = interval_ms * 1000
     df = df.withColumn("_tick", F.expr(f"unix_micros(`{clock}`) div {period_us}"))
-    summary = df.groupBy("_tick").agg(F.max(ts).alias("_max"))
-    emitted = summary.select(
-        "_tick",
-        (F.max("_max").over(Window.orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1))
-         - F.lit(delay_s)).alias("watermark"))
+    ticks = C.with_block(df.groupBy("_tick").agg(F.max(ts).alias("_max")), "_tick", width)
+    ticks = C.attach_carry(ticks, [], [C.Carry("_c_max", F.max("_max"), C.PREV_MAX)])
+    before = Window.partitionBy(C.BLOCK).orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1)
+    emitted = ticks.select("_tick", (F.greatest(F.col("_c_max"), F.max("_max").over(before))
+                                     - F.lit(delay_s)).alias("watermark"))
     return df.join(emitted, on="_tick", how="left").drop("_tick")
 
 
@@ -157,9 +160,27 @@ def with_idle_aware_watermark(df: DataFrame, partitions: int = 4, idle_s: float
     return df.withColumn("watermark", wm).drop("_candidate", "_c_wm", C.BLOCK)
 
 
+def watermark_reach(traced: DataFrame, watermark: str = "_wm", order: str = "seq",
+                    width: int = 1 << 16) -> DataFrame:
+    """For every second ``v`` the watermark reaches, the first arrival at which it does.
+
+    The watermark never decreases in arrival order, so the first arrival with
+    a watermark of at least ``v`` is the first arrival of the smallest
+    watermark value at or above ``v``. Distinct watermark values are found
+    with one aggregation; the gaps between consecutive values are filled with
+    ``sequence``. The result has one row per second of the span the
+    watermark covers, whatever the number of readings.
+    """
+    steps = traced.filter(F.col(watermark).isNotNull()).groupBy(watermark).agg(F.min(order).alias("_first"))
+    steps = C.with_block(steps, watermark, width)
+    steps = C.attach_carry(steps, [], [C.Carry("_c_prev", F.max(watermark), C.PREV_MAX)])
+    prev = F.coalesce(F.lag(watermark).over(Window.partitionBy(C.BLOCK).orderBy(watermark)), F.col("_c_prev"))
+    steps = steps.withColumn("_from", F.coalesce(prev + 1, F.col(watermark)))
+    return steps.select(F.explode(F.sequence(F.col("_from"), F.col(watermark))).alias("_v"), "_first")
+
+
 def inactivity_timers(df: DataFrame, timeout_s: int = 10, delay_s: int = 3, key: str = "id",
-                      order: str = "seq", ts: str = "ts", width: int = C.DEFAULT_WIDTH,
-                      value_width: int = 3600) -> DataFrame:
+                      order: str = "seq", ts: str = "ts", width: int = C.DEFAULT_WIDTH) -> DataFrame:
     """Event-time timers: each reading deletes its key's pending timer and sets one at ts + timeout.
 
     The watermark advances after every reading (largest ts so far minus the
@@ -169,32 +190,29 @@ def inactivity_timers(df: DataFrame, timeout_s: int = 10, delay_s: int = 3, key:
     pending at the end of the input fire then (``fired_by`` null). One row per
     fired timer: ``key, set_by, deadline, fired_by``.
 
-    Finding the first reading whose watermark reaches a deadline is a lookup
-    in the non-decreasing watermark; it runs on the block-carry plan over
-    blocks of event time, with no global sort.
+    Deadlines are looked up by equality in :func:`watermark_reach`, a table
+    with one row per second of event time, so no range join or global sort
+    is needed and a second shared by many deadlines is split by adaptive
+    skew-join handling.
     """
     from telemetra.operators.alerts import next_value
 
     traced = C.with_block(df, order, width)
     traced = C.attach_carry(traced, [], [C.Carry("_c_max", F.max(ts), C.PREV_MAX)])
     upto = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    traced = traced.withColumn("_wm", F.greatest(F.col("_c_max"), F.max(ts).over(upto)) - F.lit(delay_s)) \
-        .drop("_c_max", C.BLOCK)
-    timers = next_value(traced.select(key, order, ts), key, order, order, width, name="_next")
-    steps = traced.select(F.col("_wm").alias("_v"), F.col(order).alias("_s"), F.lit(0).alias("_kind"))
-    asks = timers.select((F.col(ts) + F.lit(timeout_s)).alias("_v"), F.col(order).alias("_s"),
-                         F.lit(1).alias("_kind"), key, "_next")
-    both = steps.select("_v", "_s", "_kind", F.lit(None).cast("string").alias(key),
-                        F.lit(None).cast("bigint").alias("_next")).unionByName(asks)
-    both = C.with_block(both, "_v", value_width)
-    both = C.attach_carry(both, [], [C.Carry("_c_first", F.min(F.when(F.col("_kind") == 0, F.col("_s"))),
-                                             C.NEXT_MIN)])
-    by_value = Window.partitionBy(C.BLOCK).orderBy(F.desc("_v"), F.asc("_kind")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    reach = F.least(F.col("_c_first"), F.min(F.when(F.col("_kind") == 0, F.col("_s"))).over(by_value))
-    found = both.withColumn("_reach", reach).filter(F.col("_kind") == 1)
-    fired_by = F.when(F.col("_reach").isNotNull(), F.greatest(F.col("_reach"), F.col("_s")))
+    traced = traced.select(order, (F.greatest(F.col("_c_max"), F.max(ts).over(upto)) - F.lit(delay_s)).alias("_wm"))
+    # Three consumers read the watermark trace; materialise it once in the
+    # shared checkpoint folder instead of recomputing the ordered pass.
+    checkpoint_root(df.sparkSession)
+    traced = traced.checkpoint(eager=True)
+    reach = watermark_reach(traced, "_wm", order)
+    timers = next_value(df.select(key, order, ts), key, order, order, width, name="_next") \
+        .withColumn("_v", F.col(ts) + F.lit(timeout_s))
+    found = timers.join(reach, on="_v", how="left")
+    marks = traced.select(F.min("_wm").alias("_low"), F.min(order).alias("_start"))
+    lowest, opening = marks.select("_low").scalar(), marks.select("_start").scalar()
+    first = F.when(F.col("_v") < lowest, opening).otherwise(F.col("_first"))
+    fired_by = F.when(first.isNotNull(), F.greatest(first, F.col(order)))
     out = found.withColumn("fired_by", fired_by).filter(
         F.col("_next").isNull() | (F.col("fired_by").isNotNull() & (F.col("fired_by") < F.col("_next"))))
-    return out.select(key, F.col("_s").alias("set_by"),
-                      F.timestamp_seconds("_v").alias("deadline"), "fired_by")
+    return out.select(key, F.col(order).alias("set_by"), F.timestamp_seconds("_v").alias("deadline"), "fired_by")

@@ -54,7 +54,7 @@ def test_inactivity_timers(spark, width):
     rows = _rows()
     df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, arrived_at timestamp")
     got = sorted(((r.id, r.set_by, int(r.deadline.timestamp()), r.fired_by)
-                  for r in lateness.inactivity_timers(df, 10, 3, width=width, value_width=width).collect()),
+                  for r in lateness.inactivity_timers(df, 10, 3, width=width).collect()),
                  key=repr)
     assert got == model_timers(rows) and len(got) > 20
 
@@ -83,5 +83,5 @@ def model_periodic(rows, interval_ms=50, delay=3):
 def test_periodic_watermark(spark, interval_ms):
     rows = _rows(seed=7, n=120)
     df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, arrived_at timestamp")
-    res = lateness.with_periodic_watermark(df, interval_ms, 3).collect()
+    res = lateness.with_periodic_watermark(df, interval_ms, 3, width=4).collect()
     assert sorted((r.seq, r.watermark) for r in res) == model_periodic(rows, interval_ms)
