@@ -74,24 +74,31 @@ def firing_log(classified: DataFrame, key: str = "id", order: str = "seq",
     """Every firing: once with a window's on-time readings, again per late_ok reading.
 
     A firing covers the window's accepted readings up to the one that
-    triggers it. Output: ``key, window_start, through_seq, kind,
-    min_temperature, last_ts``.
+    triggers it: on-time readings all arrive before late ones, so the
+    on-time firing is a plain aggregate of the window's on-time readings,
+    and a late firing adds the running minimum of the window's late
+    readings so far. Only late readings, usually few, go through an ordered
+    pass (on the block-carry plan). Output: ``key, window_start,
+    through_seq, kind, min_temperature, last_ts``.
     """
-    accepted = classified.filter(F.col("class").isin(ON_TIME, LATE_OK))
     keys = [key, "_start"]
-    df = C.with_block(accepted, order, width)
-    df = C.attach_carry(df, keys, [
-        C.Carry("_c_min", F.min("temperature"), C.PREV_MIN),
-        C.Carry("_c_last_on_time", F.max(F.when(F.col("class") == ON_TIME, F.col(order))), C.ALL_MAX),
-    ])
-    running_min = F.least(F.col("_c_min"), F.min("temperature").over(C.running(keys, [order])))
-    fires = ((F.col("class") == LATE_OK)
-             | ((F.col("class") == ON_TIME) & (F.col(order) == F.col("_c_last_on_time"))))
-    kind = F.when(F.col("class") == ON_TIME, F.lit("on_time")).otherwise(F.lit("late"))
-    out = df.withColumn("min_temperature", running_min).filter(fires)
-    return out.select(key, F.timestamp_seconds("_start").alias("window_start"),
-                      F.col(order).alias(f"through_{order}"), kind.alias("kind"),
-                      "min_temperature", F.col("ts").alias("last_ts"))
+    on_time = (classified.filter(F.col("class") == ON_TIME).groupBy(*keys)
+               .agg(F.min("temperature").alias("min_temperature"),
+                    F.max_by("ts", order).alias("last_ts"),
+                    F.max(order).alias(f"through_{order}")))
+    late = C.with_block(classified.filter(F.col("class") == LATE_OK), order, width)
+    late = C.attach_carry(late, keys, [C.Carry("_c_min", F.min("temperature"), C.PREV_MIN)])
+    late = late.select(*keys, order, "ts", F.least(
+        F.col("_c_min"), F.min("temperature").over(C.running(keys, [order]))).alias("_late_min"))
+    late = late.join(on_time.select(*keys, F.col("min_temperature").alias("_on_min")), on=keys, how="left")
+    late_firings = late.select(*keys, F.col(order).alias(f"through_{order}"), F.lit("late").alias("kind"),
+                               F.least("_on_min", "_late_min").alias("min_temperature"),
+                               F.col("ts").alias("last_ts"))
+    on_time_firings = on_time.select(*keys, f"through_{order}", F.lit("on_time").alias("kind"),
+                                     "min_temperature", "last_ts")
+    out = on_time_firings.unionByName(late_firings)
+    return out.select(key, F.timestamp_seconds("_start").alias("window_start"), f"through_{order}", "kind",
+                      "min_temperature", "last_ts")
 
 
 def final_windows(classified: DataFrame, size_s: int = 15, key: str = "id",
