@@ -91,11 +91,10 @@ def labelled_lines(tagged: DataFrame, branches: Sequence[str] = BRANCHES) -> Dat
 
     ``all`` holds every reading tagged high or low.
     """
-    labels = F.filter(
-        F.array(*[F.lit(b) for b in branches]),
-        lambda b: F.array_contains(F.col("tags"), b)
-        | ((b == F.lit("all")) & (F.array_contains(F.col("tags"), "high")
-                                 | F.array_contains(F.col("tags"), "low"))))
+    has = {b: F.array_contains(F.col("tags"), b) for b in ("high", "low", "first")}
+    member = {"high": has["high"], "low": has["low"], "first": has["first"],
+              "all": has["high"] | has["low"]}
+    labels = F.array_compact(F.array(*[F.when(member[b], F.lit(b)) for b in branches]))
     exploded = tagged.select("seq", "id", "ts", "temperature", F.explode(labels).alias("label"))
     line = F.concat(F.col("label"), F.lit("> "),
                     record_text(F.col("id"), F.col("ts"), F.col("temperature")))

@@ -136,3 +136,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id, ts, temperature ORDER BY seq
 CONNECT_IDS_SQL = """SELECT id AS value FROM sensor_readings WHERE id IS NOT NULL
 UNION ALL SELECT msg_key AS value FROM reading_lines WHERE msg_key IS NOT NULL"""
 
+
+#: Rejected messages with raw value and the first failing check.
+PARSE_READING_LINES_QUARANTINE_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
+SELECT arrival_seq, value, outcome AS reason FROM outcome WHERE outcome <> 'ok'"""
