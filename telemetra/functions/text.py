@@ -68,12 +68,14 @@ def java_double_text(x: Column) -> Column:
 
     The JVM's own rendering is used as it is unless it has 16 or more
     significant digits, where it may not be the shortest; only those rare
-    values take the digit-by-digit search.
+    values take the digit-by-digit search. A length test screens the digit
+    count, so ordinary values cost no regular expression.
     """
     cast = x.cast("string")
     return (F.when(x.isNull(), F.lit(None).cast("string"))
              .when(F.isnan(x) | (F.abs(x) == float("inf")), cast)
-             .when(_significant_digits(cast) >= _LONG_DIGITS, _java_layout(_shortest_scientific(x)))
+             .when((F.length(cast) > _LONG_DIGITS) & (_significant_digits(cast) >= _LONG_DIGITS),
+                   _java_layout(_shortest_scientific(x)))
              .otherwise(cast))
 
 
