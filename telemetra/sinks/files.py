@@ -27,7 +27,9 @@ def write_lines(df: DataFrame, line: str, path: str, mode: str = "overwrite",
     if single_file:
         out = out.coalesce(1)
     elif partition_by:
-        out = out.sortWithinPartitions(*partition_by)
+        # Cluster rows by output folder so each task writes few folders;
+        # adaptive execution splits a hot folder and merges small ones.
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode).option("lineSep", line_sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
