@@ -157,3 +157,32 @@ def test_reading_state_stream_matches_batch_across_restart(spark):
     want = sorted((r.seq, r.running_count, repr(r.first_temperature), r.ts)
                   for r in counted.join(first, ["seq", "id"]).collect())
     assert got == want
+
+
+def test_rising_alert_stream_matches_chains(spark):
+    import datetime as dt
+
+    from telemetra.operators import alerts as batch_alerts
+    from telemetra.streaming.alerts import rising_alert_stream
+
+    epoch = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    readings = [(0, "k", 1.0, 0), (1, "k", 2.0, 4), (2, "j", 5.0, 5), (3, "k", 2.0, 14), (4, "j", 4.0, 15),
+                (5, "k", 3.0, 31), (6, "j", 6.0, 40), (7, "k", 1.0, 44), (8, "q", 0.0, 60)]
+    rows = [(s, k, None, t, epoch + dt.timedelta(seconds=a)) for s, k, t, a in readings]
+    schema = "seq bigint, id string, ts bigint, temperature double, arrived_at timestamp"
+    landing = _landing(spark, rows, schema, 3)
+    assert spark.read.parquet(f"{landing}/*.parquet").count() == len(rows)
+    work = tempfile.mkdtemp(prefix="rising-")
+    q = (rising_alert_stream(_stream(spark, landing, schema), 10).writeStream
+         .foreachBatch(_collect_batches(f"{work}/out")).option("checkpointLocation", f"{work}/ckpt")
+         .trigger(availableNow=True).start())
+    q.awaitTermination(180)
+    q.stop()
+    got = {}
+    for r in spark.read.parquet(f"{work}/out").collect():
+        got.setdefault((r.id, r.armed_at), []).append(r.alert_at)
+    chains = batch_alerts.rising_chains(spark.createDataFrame(rows, schema), 10, width=2).collect()
+    want = {(r.id, int(r.armed_at.timestamp() * 1000)): (r.alert_count, int(r.first_alert.timestamp() * 1000),
+                                                          int(r.last_alert.timestamp() * 1000)) for r in chains}
+    assert {k: (len(v), min(v), max(v)) for k, v in got.items()} == want
+    assert all(len(v) == len(set(v)) for v in got.values())
