@@ -166,10 +166,10 @@ def test_rising_alert(spark, case):
 
 
 def test_word_counts(spark):
-    hello = spark.createDataFrame([(1, "hello world"), (2, "hello flink"), (3, "how are you")],
+    hello = spark.createDataFrame([(1, "hello world"), (2, "hello spark"), (3, "how are you")],
                                   "line_id bigint, value string")
     counts = {r.word: r["count"] for r in wordcount.word_counts(hello).collect()}
-    assert counts == {"hello": 2, "world": 1, "flink": 1, "how": 1, "are": 1, "you": 1}
+    assert counts == {"hello": 2, "world": 1, "spark": 1, "how": 1, "are": 1, "you": 1}
     sentences = spark.createDataFrame([(1, "this a book"), (2, "i love china"), (3, "i am chinese")],
                                       "line_id bigint, value string")
     counts = {r.word: r["count"] for r in wordcount.word_counts(sentences).collect()}
