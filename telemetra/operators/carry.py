@@ -116,13 +116,3 @@ def preceding(keys: Sequence[str], order: Sequence[str]) -> Window:
 def following(keys: Sequence[str], order: Sequence[str]) -> Window:
     """Rows after the current row to the end of the (key, block)."""
     return block_window(keys, order).rowsBetween(1, Window.unboundedFollowing)
-
-
-def least_present(a: Column, b: Column) -> Column:
-    """The smaller of two values, ignoring a null one."""
-    return F.least(a, b)
-
-
-def sum_present(a: Column, b: Column) -> Column:
-    """``a + b`` where a missing carry counts as zero."""
-    return F.coalesce(a, F.lit(0)) + b

@@ -186,3 +186,28 @@ def test_latest_and_first_arrival(spark, sensor):
                                     (4, "a", 1, None), (5, "b", 1, 1.0)], READING)
     kept = first_arrival(copies, ["id", "ts", "temperature"], "seq")
     assert sorted(r.seq for r in kept.collect()) == [1, 3, 5]
+
+
+def test_side_output_and_sources(spark, tmp_path):
+    from telemetra.sources import as_topic_frame, literal_rows, read_text_lines
+    from telemetra.operators.parsing import relay_values
+
+    readings = literal_rows(spark, [(1, "a", 1, 30.0), (2, "b", 2, 31.0)], READING)
+    routed = routing.route_side_output(readings, 30.0)
+    low = routing.side_output(routed, "low", as_tuple=True).collect()
+    assert [(r.seq, tuple(r.reading)) for r in low] == [(1, ("a", 1, 30.0))]
+    assert [r.seq for r in routing.side_output(routed, "main").collect()] == [2]
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "part.txt").write_text("a,1,2\n\nb,2\n")
+    text = read_text_lines(spark, str(folder))
+    assert [r.value for r in text.collect()] == ["a,1,2", "", "b,2"]
+
+    captured = spark.createDataFrame(
+        [(1, "telemetry.raw", 0, 7, "a", "a,1,2.5", None)],
+        "arrival_seq bigint, topic string, kafka_partition int, msg_offset bigint, msg_key string, "
+        "value string, arrived_at timestamp")
+    frame = as_topic_frame(captured)
+    assert frame.columns == ["arrival_seq", "topic", "partition", "offset", "key", "value", "timestamp"]
+    assert [r.value for r in relay_values(frame).collect()] == ["(a,1,2.5)"]
