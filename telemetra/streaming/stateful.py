@@ -134,3 +134,45 @@ def reading_state_stream(readings: DataFrame) -> DataFrame:
             .transformWithStateInPandas(statefulProcessor=ReadingStateProcessor(),
                                         outputStructType=STATE_OUTPUT, outputMode="Append",
                                         timeMode="None"))
+
+
+class FirstArrivalProcessor(StatefulProcessor):
+    """Keep the first arrival of each identity; remember it for ``retention_ms``.
+
+    Copies in one micro-batch are ordered by arrival position, so the kept
+    row is the earliest; a copy in a later batch finds the identity in state
+    and is dropped. The state expires after the retention horizon (state
+    time-to-live), so it stays bounded on an unbounded stream.
+    """
+
+    def __init__(self, order: str, retention_ms: int):
+        self.order = order
+        self.retention_ms = retention_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", StructType([StructField("first", LongType())]),
+                                         self.retention_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        if self.seen.exists():
+            return
+        first = batch.sort_values(self.order, kind="stable").head(1)
+        self.seen.update((int(first[self.order].iloc[0]),))
+        yield first
+
+    def close(self) -> None:
+        pass
+
+
+def first_arrival_stream(stream: DataFrame, identity: list[str], order: str,
+                         retention_ms: int = 86_400_000) -> DataFrame:
+    """The first arrival of each identity on a stream, with state kept for ``retention_ms``.
+
+    State expiry runs on processing time, so the query keeps scheduling
+    batches; end a bounded replay with ``streaming.queries.drain``.
+    """
+    return (stream.groupBy(*identity)
+            .transformWithStateInPandas(statefulProcessor=FirstArrivalProcessor(order, retention_ms),
+                                        outputStructType=stream.schema, outputMode="Append",
+                                        timeMode="ProcessingTime"))

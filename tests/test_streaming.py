@@ -186,3 +186,34 @@ def test_rising_alert_stream_matches_chains(spark):
                                                           int(r.last_alert.timestamp() * 1000)) for r in chains}
     assert {k: (len(v), min(v), max(v)) for k, v in got.items()} == want
     assert all(len(v) == len(set(v)) for v in got.values())
+
+
+def test_first_arrival_stream_keeps_earliest_copy_across_batches_and_restart(spark):
+    from telemetra.operators.dedupe import first_arrival
+    from telemetra.streaming.stateful import first_arrival_stream
+
+    schema = ("seq bigint, topic string, kafka_partition int, msg_offset bigint, msg_key string, "
+              "value string, arrived_at timestamp")
+    rows = []
+    for i in range(40):
+        offset = i % 13
+        rows.append((i, "t", offset % 2, offset, None if offset == 3 else f"k{offset}", f"v{offset}", None))
+    landing = _landing(spark, rows, schema, 4)
+    work = tempfile.mkdtemp(prefix="first-")
+    from telemetra.streaming.queries import drain
+
+    for expected in (len(rows), 0):
+        stream = _stream(spark, landing, schema)
+        q = (first_arrival_stream(stream, ["topic", "kafka_partition", "msg_offset"], "seq").writeStream
+             .foreachBatch(_collect_batches(f"{work}/out")).option("checkpointLocation", f"{work}/ckpt")
+             .start())
+        if expected:
+            drain(q, expected, extra_batches=1, timeout_s=120)
+        else:
+            import time
+            time.sleep(5)
+            q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select("seq", "msg_offset", "msg_key").collect())
+    batch = first_arrival(spark.createDataFrame(rows, schema), ["topic", "kafka_partition", "msg_offset"], "seq")
+    want = sorted(tuple(r) for r in batch.select("seq", "msg_offset", "msg_key").collect())
+    assert got == want and len(want) == 13
