@@ -125,3 +125,17 @@ def test_sql_table_insert_by_name(spark):
                                                ("m", "string")], ["user_id"])
     assert back.count() == 2
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_validated_split_in_one_write(spark, data_root):
+    from telemetra.plans.messages import validate_readings
+
+    checked = validate_readings(spark, f"{data_root}/odd")
+    base = tempfile.mkdtemp(prefix="validated-") + "/out"
+    tables.write_validated(checked, base)
+    valid = tables.read_validated(spark, base, "valid")
+    quarantine = tables.read_validated(spark, base, "quarantine")
+    assert valid.count() + quarantine.count() == checked.count()
+    assert {r.reason for r in valid.select("reason").distinct().collect()} == {"ok"}
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert "ok" not in reasons and {"null_id", "nan_temperature", "ts_out_of_range"} <= reasons
