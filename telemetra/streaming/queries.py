@@ -147,3 +147,26 @@ def drain(query: StreamingQuery, input_rows: int, extra_batches: int = 2, timeou
         raise TimeoutError(f"query did not drain {input_rows} rows in {timeout_s} s")
     finally:
         query.stop()
+
+
+def parse_messages(messages: DataFrame, base: str, checkpoint: str, seq: str = "arrival_seq",
+                   available_now: bool = False, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Parse a message stream into ``<base>/batch=<id>/table=readings`` and ``table=quarantine``.
+
+    Each micro-batch is classified once and written in one partitioned write
+    to its own batch folder, replacing it; a batch replayed after a restart
+    therefore rewrites the same folder and no message is lost or repeated.
+    """
+    from telemetra.operators.parsing import OK, classify_messages
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_messages(batch)
+        out = classified.select(
+            seq, "id", "ts", "temperature",
+            F.when(F.col("outcome") != OK, F.col("value")).alias("value"),
+            F.when(F.col("outcome") != OK, F.col("outcome")).alias("reason"),
+            F.when(F.col("outcome") == OK, F.lit("readings")).otherwise(F.lit("quarantine")).alias("table"))
+        out.write.mode("overwrite").partitionBy("table").parquet(f"{base}/batch={batch_id}")
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, trigger_seconds).start()

@@ -217,3 +217,30 @@ def test_first_arrival_stream_keeps_earliest_copy_across_batches_and_restart(spa
     batch = first_arrival(spark.createDataFrame(rows, schema), ["topic", "kafka_partition", "msg_offset"], "seq")
     want = sorted(tuple(r) for r in batch.select("seq", "msg_offset", "msg_key").collect())
     assert got == want and len(want) == 13
+
+
+def test_parse_messages_stream_with_quarantine_and_restart(spark, data_root):
+    from telemetra.plans.messages import parse_reading_lines, parse_reading_lines_quarantine
+    from telemetra.sources.tables import READING_LINES, read_table
+    from telemetra.streaming.queries import parse_messages
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "reading_lines")
+    rows = [tuple(r) for r in lines.collect()]
+    rows = [(i,) + r[1:] for i, r in enumerate(sorted(rows))]
+    schema = READING_LINES.replace("arrival_seq", "seq")
+    landing = _landing(spark, rows, schema, 3)
+    work = tempfile.mkdtemp(prefix="parse-")
+    for _ in range(2):
+        stream = _stream(spark, landing, schema).withColumnRenamed("seq", "arrival_seq")
+        q = parse_messages(stream, f"{work}/out", f"{work}/ckpt", available_now=True)
+        assert q.awaitTermination(120)
+    out = spark.read.parquet(f"{work}/out")
+    got = sorted(repr(tuple(r)) for r in out.filter("table = 'readings'")
+                 .select("arrival_seq", "id", "ts", "temperature").collect())
+    renumbered = spark.createDataFrame(rows, schema).withColumnRenamed("seq", "arrival_seq")
+    renumbered.write.parquet(f"{work}/src/reading_lines.parquet")
+    want = sorted(repr(tuple(r)) for r in parse_reading_lines(spark, f"{work}/src").collect())
+    assert got == want
+    bad = sorted(tuple(r) for r in out.filter("table = 'quarantine'").select("arrival_seq", "value", "reason")
+                 .collect())
+    assert bad == sorted(tuple(r) for r in parse_reading_lines_quarantine(spark, f"{work}/src").collect())
