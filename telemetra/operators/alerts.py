@@ -34,7 +34,8 @@ def next_value(df: DataFrame, key: str, order: str, value: str,
     name = name or f"next_{value}"
     first_row = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
     df = C.with_block(df, order, width)
-    df = C.attach_carry(df, [key], [C.Carry("_c_next", F.min(first_row), C.NEXT_FIRST)])
+    first_of_block = F.struct(F.min(order).alias("o"), F.min_by(value, order).alias("v"))
+    df = C.attach_carry(df, [key], [C.Carry("_c_next", first_of_block, C.NEXT_FIRST)])
     local = F.lead(first_row).over(C.block_window([key], [order]))
     nxt = F.coalesce(local, F.col("_c_next"))["v"]
     return df.withColumn(name, nxt).drop("_c_next", C.BLOCK)

@@ -5,7 +5,9 @@ A running aggregate "per key, in arrival order" is naturally a window
 task: a key holding a third of the input would hold a third of the cluster's
 work. Instead the order column is cut into fixed-width blocks:
 
-1. aggregate each (key, block) once, with map-side combining;
+1. aggregate each (key, block) once, with map-side combining (prefer
+   fixed-width aggregates such as ``min(seq)`` and ``min_by(x, seq)``, which
+   hash-aggregate; build structs from their results, not inside ``min``);
 2. combine those small summaries across the key's blocks (what came before a
    block, after it, or over all of it) with a window over the summary table;
 3. join the carry back on (key, block) and finish with a window

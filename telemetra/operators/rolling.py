@@ -30,9 +30,10 @@ def rolling_extreme(df: DataFrame, key: str = "id", order: str = "seq",
     agg = F.max if how == "max" else F.min
     first_row = F.struct(F.col(order).alias("o"), *[F.col(k) for k in keep])
     df = _prep(df, order, width)
+    first_of_block = F.struct(F.min(order).alias("o"), *[F.min_by(k, order).alias(k) for k in keep])
     df = C.attach_carry(df, [key], [
         C.Carry("_c_ext", agg(value), C.PREV_MAX if how == "max" else C.PREV_MIN),
-        C.Carry("_c_first", F.min(first_row), C.PREV_MIN),
+        C.Carry("_c_first", first_of_block, C.PREV_MIN),
     ])
     local_ext = agg(value).over(C.running([key], [order]))
     local_first = F.first(first_row).over(C.running([key], [order]))
@@ -88,7 +89,8 @@ def first_value_and_current(df: DataFrame, key: str = "id", order: str = "seq",
     """Add ``first_<col>``: the value of the key's first row, null and NaN kept."""
     first_row = F.struct(F.col(order).alias("o"), F.col(first_of).alias("v"))
     df = _prep(df, order, width)
-    df = C.attach_carry(df, [key], [C.Carry("_c_first", F.min(first_row), C.PREV_MIN)])
+    first_of_block = F.struct(F.min(order).alias("o"), F.min_by(first_of, order).alias("v"))
+    df = C.attach_carry(df, [key], [C.Carry("_c_first", first_of_block, C.PREV_MIN)])
     local = F.first(first_row).over(C.running([key], [order]))
     return (df.withColumn(f"first_{first_of}", F.coalesce(F.col("_c_first"), local)["v"])
               .drop("_c_first", C.BLOCK))
@@ -100,8 +102,8 @@ def previous_value(df: DataFrame, key: str = "id", order: str = "seq",
     """Add the value of the key's preceding row (null for its first row)."""
     name = name or f"previous_{value}"
     df = _prep(df, order, width)
-    last_row = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
-    df = C.attach_carry(df, [key], [C.Carry("_c_last", F.max(last_row), C.PREV_MAX)])
+    last_of_block = F.struct(F.max(order).alias("o"), F.max_by(value, order).alias("v"))
+    df = C.attach_carry(df, [key], [C.Carry("_c_last", last_of_block, C.PREV_MAX)])
     local = F.lag(value).over(C.block_window([key], [order]))
     is_first_in_block = F.row_number().over(C.block_window([key], [order])) == 1
     prev = F.when(is_first_in_block, F.col("_c_last")["v"]).otherwise(local)
