@@ -9,7 +9,7 @@ Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.text_measures import bound, words
@@ -26,6 +26,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Log-likelihood ratio from which a string counts as random: odds of e^12 to one.
 MIN_LOG_RATIO = 12.0
+#: Weight of a character's own chance against what follows the one before it.
+PAIR_PRIOR = 5.0
 #: Documents that labelled samples are drawn from, about.
 SAMPLE_DOCUMENTS = 5_000
 
@@ -84,25 +86,30 @@ def log_ratios(samples: DataFrame) -> DataFrame:
     """One row with ``ratios``: for each pair of ASCII characters, the log ratio of its chances.
 
     A pair's chance is that of its second character after its first, in random
-    strings over ordinary ones, each pair counted half a time more than seen.
-    The table has 128 x 128 entries whatever the number of samples.
+    strings over ordinary ones. Few pairs are seen often, so a chance leans on
+    that of the second character alone. The table has 128 x 128 entries
+    whatever the number of samples.
     """
     codes = samples.filter(F.length("value") > 1).select("is_random", _codes(F.col("value")).alias("c"))
     pairs = codes.select("is_random", F.explode(F.zip_with(
         F.slice("c", F.lit(1), F.size("c") - 1), F.slice("c", F.lit(2), F.size("c") - 1),
         lambda a, b: a * 128 + b)).alias("pair"))
-    counts = pairs.groupBy("pair").agg(F.count_if("is_random").alias("r"),
-                                       F.count_if(~F.col("is_random")).alias("o"))
+    counts = pairs.groupBy("pair").agg(F.count_if("is_random").alias("random"),
+                                       F.count_if(~F.col("is_random")).alias("ordinary"))
     every = samples.sparkSession.range(128 * 128).select(F.col("id").cast("int").alias("pair"))
-    rows = (every.join(counts, "pair", "left").na.fill(0, ["r", "o"])
-            .groupBy((F.col("pair") / 128).cast("int").alias("first"))
-            .agg(F.array_sort(F.collect_list(F.struct("pair", "r", "o"))).alias("p"),
-                 F.sum("r").alias("rs"), F.sum("o").alias("os")))
-    return rows.select(F.explode(F.transform("p", lambda x: F.struct(
-        x["pair"].alias("pair"),
-        (F.log((x["r"] + 0.5) / (F.col("rs") + 64)) - F.log((x["o"] + 0.5) / (F.col("os") + 64)))
-        .alias("ratio")))).alias("x")).agg(
-            F.transform(F.array_sort(F.collect_list("x")), lambda x: x["ratio"]).alias("ratios"))
+    first, second = F.floor(F.col("pair") / 128), F.col("pair") % 128
+
+    def chance(kind: str) -> Column:
+        seen = F.col(kind)
+        alone = ((F.sum(seen).over(Window.partitionBy(second)) + 0.5)
+                 / (F.sum(seen).over(Window.partitionBy()) + 64))
+        return (seen + PAIR_PRIOR * alone) / (F.sum(seen).over(Window.partitionBy(first)) + PAIR_PRIOR)
+
+    ratio = F.log(chance("random")) - F.log(chance("ordinary"))
+    return (every.join(counts, "pair", "left").na.fill(0, ["random", "ordinary"])
+            .select("pair", ratio.alias("ratio"))
+            .agg(F.transform(F.array_sort(F.collect_list(F.struct("pair", "ratio"))),
+                             lambda x: x["ratio"]).alias("ratios")))
 
 
 def log_ratio(value: Column, ratios: Column) -> Column:
