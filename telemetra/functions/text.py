@@ -63,27 +63,28 @@ def _java_layout(sci: Column) -> Column:
     return _let(sci, split)
 
 
+#: Doubles nearer to zero than this have fewer significant digits.
+_SMALLEST_NORMAL = 2.2250738585072014e-308
+
+
 def java_double_text(x: Column) -> Column:
     """A double as Java's shortest text; null stays null.
 
     The JVM's own rendering is used as it is unless it has 16 or more
     significant digits, where it may not be the shortest; only those rare
-    values take the digit-by-digit search. A length test screens the digit
-    count, so ordinary values cost no regular expression.
+    values take the digit-by-digit search, and so do subnormal ones, which the
+    JVM may print with more digits than they have. A length test screens the
+    digit count, so ordinary values cost no regular expression.
     """
     cast = x.cast("string")
     return (F.when(x.isNull(), F.lit(None).cast("string"))
              .when(F.isnan(x) | (F.abs(x) == float("inf")), cast)
+             .when((x != 0) & (F.abs(x) < _SMALLEST_NORMAL), _java_layout(_shortest_scientific(x)))
              .when((F.length(cast) > _LONG_DIGITS) & (_significant_digits(cast) >= _LONG_DIGITS),
                    _java_layout(_shortest_scientific(x)))
              .otherwise(cast))
 
 
-def null_text(value: Column) -> Column:
-    """Text of any value, with doubles as Java prints them and null as ``null``."""
-    return F.coalesce(value.cast("string"), F.lit("null"))
-
-
 def record_text(id_col: Column, ts_col: Column, temp_col: Column) -> Column:
     """``Sensor(id=.., timestamp=.., temperature=..)`` with nulls printed as ``null``."""
     return F.concat(

@@ -17,11 +17,13 @@ def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order:
     """Rows whose value differs from the key's previous one by more than ``threshold``.
 
     The first row of a key compares with itself and never alerts. Adds
-    ``previous_<value>``; rows must have a key and a number value.
+    ``previous_<value>``; rows must have a key and a number value. Between two
+    equal infinities there is no jump.
     """
     with_prev = previous_value(df, key, order, value, width)
     prev = F.col(f"previous_{value}")
-    return with_prev.filter(prev.isNotNull() & (F.abs(F.col(value) - prev) > F.lit(threshold)))
+    jump = F.abs(F.col(value) - prev)
+    return with_prev.filter(prev.isNotNull() & ~F.isnan(jump) & (jump > F.lit(threshold)))
 
 
 def jump_message(id_col) -> F.Column:

@@ -9,7 +9,8 @@ work. Instead the order column is cut into fixed-width blocks:
    fixed-width aggregates such as ``min(seq)`` and ``min_by(x, seq)``, which
    hash-aggregate; build structs from their results, not inside ``min``);
 2. combine those small summaries across the key's blocks (what came before a
-   block, after it, or over all of it) with a window over the summary table;
+   block or after it). Blocks are themselves grouped into larger blocks, on a
+   fixed number of levels, so no window orders all blocks of a long input;
 3. join the carry back on (key, block) and finish with a window
    ``partitionBy(key, block).orderBy(seq)``, whose groups hold at most
    ``width`` rows however large the key is.
@@ -36,12 +37,11 @@ BLOCK = "_block"
 PREV_SUM = "prev_sum"
 PREV_MIN = "prev_min"
 PREV_MAX = "prev_max"
-PREV_LAST = "prev_last"      # value of the latest earlier block that has one
 NEXT_FIRST = "next_first"    # value of the earliest later block that has one
-NEXT_MIN = "next_min"
-ALL_MAX = "all_max"
-ALL_MIN = "all_min"
-ALL_SUM = "all_sum"
+
+#: Blocks that are summed up together on each higher level, and the number of such levels.
+FAN_OUT = 1 << 12
+LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,56 @@ def with_block(df: DataFrame, order: str, width: int) -> DataFrame:
     return df.withColumn(BLOCK, F.expr(f"({name} - pmod({name}, {int(width)})) div {int(width)}"))
 
 
-def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry]) -> DataFrame:
+def _combined(mode: str, name: str) -> Column:
+    """One value for several blocks, as the blocks' own aggregate would give it."""
+    value = F.col(name)
+    return {PREV_SUM: F.sum(value), PREV_MIN: F.min(value), PREV_MAX: F.max(value),
+            NEXT_FIRST: F.min_by(value, F.when(value.isNotNull(), F.col(BLOCK)))}[mode]
+
+
+def _carried(summary: DataFrame, keys: Sequence[str], modes: dict[str, str], levels: int,
+             fan_out: int) -> DataFrame:
+    """Replace each block's values by what the key's earlier (or later) blocks carry into it.
+
+    Blocks are grouped into larger ones, whose carry is found the same way,
+    so a window never orders more than ``fan_out`` blocks of a key, whatever
+    their number; only the top level, a block for each ``fan_out ** levels``,
+    is ordered whole.
+    """
+    upper = f"_upper{levels}"
+    group = [*keys, upper] if levels else list(keys)
+    if levels:
+        summary = summary.withColumn(upper, F.floor(F.col(BLOCK) / fan_out))
+        above = summary.groupBy(*group).agg(*[_combined(m, n).alias(n) for n, m in modes.items()])
+        above = _carried(above.withColumnRenamed(upper, BLOCK), keys, modes, levels - 1, fan_out)
+        above = above.withColumnsRenamed({BLOCK: upper} | {n: f"_above{n}" for n in modes})
+    ordered = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(BLOCK)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    near = {n: {PREV_SUM: lambda c: F.sum(c).over(before), PREV_MIN: lambda c: F.min(c).over(before),
+                PREV_MAX: lambda c: F.max(c).over(before),
+                NEXT_FIRST: lambda c: F.first(c, ignorenulls=True).over(after)}[m](F.col(n))
+            for n, m in modes.items()}
+    out = summary.select(*group, BLOCK, *[c.alias(n) for n, c in near.items()])
+    if not levels:
+        return out
+    joined = out.join(above, on=group, how="left")
+
+    def both(name: str, mode: str) -> Column:
+        here, far = F.col(name), F.col(f"_above{name}")
+        if mode == PREV_SUM:
+            return F.coalesce(here + far, here, far)
+        if mode == NEXT_FIRST:
+            return F.coalesce(here, far)
+        # Values may be structs, which ``least`` and ``greatest`` don't skip nulls of.
+        nearer = here <= far if mode == PREV_MIN else here >= far
+        return F.when(far.isNull() | nearer, here).otherwise(far)
+
+    return joined.select(*keys, BLOCK, *[both(n, m).alias(n) for n, m in modes.items()])
+
+
+def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry],
+                 levels: int | None = None, fan_out: int | None = None) -> DataFrame:
     """Join each row with the carried values of its (keys, block).
 
     ``df`` must already hold the block column (see :func:`with_block`). Rows
@@ -67,36 +116,9 @@ def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry]) -
     Keys must not be null.
     """
     group = [*keys, BLOCK]
-    summary = df.groupBy(*group).agg(*[c.aggregate.alias(f"_agg_{c.name}") for c in carries])
-    ordered = Window.partitionBy(*keys).orderBy(BLOCK) if keys else Window.orderBy(BLOCK)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    whole = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    exprs = []
-    for c in carries:
-        value = F.col(f"_agg_{c.name}")
-        if c.mode == PREV_SUM:
-            out = F.sum(value).over(before)
-        elif c.mode == PREV_MIN:
-            out = F.min(value).over(before)
-        elif c.mode == PREV_MAX:
-            out = F.max(value).over(before)
-        elif c.mode == PREV_LAST:
-            out = F.last(value, ignorenulls=True).over(before)
-        elif c.mode == NEXT_FIRST:
-            out = F.first(value, ignorenulls=True).over(after)
-        elif c.mode == NEXT_MIN:
-            out = F.min(value).over(after)
-        elif c.mode == ALL_MAX:
-            out = F.max(value).over(whole)
-        elif c.mode == ALL_MIN:
-            out = F.min(value).over(whole)
-        elif c.mode == ALL_SUM:
-            out = F.sum(value).over(whole)
-        else:
-            raise ValueError(f"unknown carry mode {c.mode}")
-        exprs.append(out.alias(c.name))
-    carry = summary.select(*group, *exprs)
+    summary = df.groupBy(*group).agg(*[c.aggregate.alias(c.name) for c in carries])
+    carry = _carried(summary, keys, {c.name: c.mode for c in carries},
+                     LEVELS if levels is None else levels, fan_out or FAN_OUT)
     return df.join(carry, on=group, how="left")
 
 
@@ -108,13 +130,3 @@ def block_window(keys: Sequence[str], order: Sequence[str]) -> Window:
 def running(keys: Sequence[str], order: Sequence[str]) -> Window:
     """Rows from the start of the (key, block) through the current row."""
     return block_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def preceding(keys: Sequence[str], order: Sequence[str]) -> Window:
-    """Rows from the start of the (key, block) up to, not including, the current row."""
-    return block_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def following(keys: Sequence[str], order: Sequence[str]) -> Window:
-    """Rows after the current row to the end of the (key, block)."""
-    return block_window(keys, order).rowsBetween(1, Window.unboundedFollowing)

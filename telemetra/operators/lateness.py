@@ -36,26 +36,6 @@ def with_watermark_trace(df: DataFrame, delay_s: int = 3, order: str = "seq", ts
     return df.withColumn(name, seen - F.lit(delay_s)).drop("_c_max", C.BLOCK)
 
 
-def with_periodic_watermark(df: DataFrame, interval_ms: int = 50, delay_s: int = 3,
-                            ts: str = "ts", clock: str = "arrived_at", width: int = 1 << 16) -> DataFrame:
-    """Add the watermark a periodic generator had emitted when each row arrived.
-
-    The generator tracks the largest ts and, at every tick of ``interval_ms``
-    on the arrival clock, emits it minus the delay; a row arriving between
-    two ticks sees the value emitted at the earlier one. The per-tick maxima
-    are combined across ticks on the block-carry plan, so no task sees every
-    tick of a long stream.
-    """
-    period_us = interval_ms * 1000
-    df = df.withColumn("_tick", F.expr(f"unix_micros(`{clock}`) div {period_us}"))
-    ticks = C.with_block(df.groupBy("_tick").agg(F.max(ts).alias("_max")), "_tick", width)
-    ticks = C.attach_carry(ticks, [], [C.Carry("_c_max", F.max("_max"), C.PREV_MAX)])
-    before = Window.partitionBy(C.BLOCK).orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1)
-    emitted = ticks.select("_tick", (F.greatest(F.col("_c_max"), F.max("_max").over(before))
-                                     - F.lit(delay_s)).alias("watermark"))
-    return df.join(emitted, on="_tick", how="left").drop("_tick")
-
-
 def classify_lateness(df: DataFrame, size_s: int = 15, delay_s: int = 3, lateness_s: int = 60,
                       order: str = "seq", ts: str = "ts", width: int = C.DEFAULT_WIDTH) -> DataFrame:
     """Add ``window_start`` (epoch seconds, ``_start``), ``watermark`` and ``class``."""
@@ -69,36 +49,27 @@ def classify_lateness(df: DataFrame, size_s: int = 15, delay_s: int = 3, latenes
     return df.withColumn("_start", start).withColumn("class", cls)
 
 
-def firing_log(classified: DataFrame, key: str = "id", order: str = "seq",
-               width: int = C.DEFAULT_WIDTH) -> DataFrame:
+def firing_log(classified: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
     """Every firing: once with a window's on-time readings, again per late_ok reading.
 
     A firing covers the window's accepted readings up to the one that
-    triggers it: on-time readings all arrive before late ones, so the
-    on-time firing is a plain aggregate of the window's on-time readings,
-    and a late firing adds the running minimum of the window's late
-    readings so far. Only late readings, usually few, go through an ordered
-    pass (on the block-carry plan). Output: ``key, window_start,
-    through_seq, kind, min_temperature, last_ts``.
+    triggers it. On-time readings all arrive before late ones, so they are
+    first summed up to one row a window, and a running minimum over that row
+    and the window's late readings gives every firing. Output: ``key,
+    window_start, through_seq, kind, min_temperature, last_ts``.
     """
     keys = [key, "_start"]
     on_time = (classified.filter(F.col("class") == ON_TIME).groupBy(*keys)
-               .agg(F.min("temperature").alias("min_temperature"),
-                    F.max_by("ts", order).alias("last_ts"),
-                    F.max(order).alias(f"through_{order}")))
-    late = C.with_block(classified.filter(F.col("class") == LATE_OK), order, width)
-    late = C.attach_carry(late, keys, [C.Carry("_c_min", F.min("temperature"), C.PREV_MIN)])
-    late = late.select(*keys, order, "ts", F.least(
-        F.col("_c_min"), F.min("temperature").over(C.running(keys, [order]))).alias("_late_min"))
-    late = late.join(on_time.select(*keys, F.col("min_temperature").alias("_on_min")), on=keys, how="left")
-    late_firings = late.select(*keys, F.col(order).alias(f"through_{order}"), F.lit("late").alias("kind"),
-                               F.least("_on_min", "_late_min").alias("min_temperature"),
-                               F.col("ts").alias("last_ts"))
-    on_time_firings = on_time.select(*keys, f"through_{order}", F.lit("on_time").alias("kind"),
-                                     "min_temperature", "last_ts")
-    out = on_time_firings.unionByName(late_firings)
-    return out.select(key, F.timestamp_seconds("_start").alias("window_start"), f"through_{order}", "kind",
-                      "min_temperature", "last_ts")
+               .agg(F.max(order).alias(f"through_{order}"), F.min("temperature").alias("_temperature"),
+                    F.max_by("ts", order).alias("last_ts")).withColumn("kind", F.lit("on_time")))
+    late = classified.filter(F.col("class") == LATE_OK).select(
+        *keys, F.col(order).alias(f"through_{order}"), F.col("temperature").alias("_temperature"),
+        F.col("ts").alias("last_ts"), F.lit("late").alias("kind"))
+    so_far = (Window.partitionBy(*keys).orderBy(f"through_{order}")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return on_time.unionByName(late).select(
+        key, F.timestamp_seconds("_start").alias("window_start"), f"through_{order}", "kind",
+        F.min("_temperature").over(so_far).alias("min_temperature"), "last_ts")
 
 
 def final_windows(classified: DataFrame, size_s: int = 15, key: str = "id",
@@ -128,45 +99,6 @@ def lateness_counts(classified: DataFrame, key: str = "id") -> DataFrame:
                       ON_TIME, LATE_OK, TOO_LATE)
 
 
-def with_idle_aware_watermark(df: DataFrame, partitions: int = 4, idle_s: float = 1.0,
-                              delay_s: int = 3, order: str = "seq", ts: str = "ts",
-                              clock: str = "arrived_at", source: str = "id",
-                              width: int = C.DEFAULT_WIDTH) -> DataFrame:
-    """Add ``partition`` and the watermark across input partitions, ignoring idle ones.
-
-    Readings arrive on ``partitions`` input partitions chosen by hashing
-    ``source`` (as a keyed topic places them). When a reading arrives, each
-    partition that delivered a reading within the last ``idle_s`` seconds of
-    the arrival clock holds the watermark at its largest event time; silent
-    partitions do not hold it back. The watermark is the smallest of those,
-    minus the delay, and never decreases; it is null until some partition
-    has delivered.
-    """
-    part = F.pmod(F.xxhash64(F.col(source)), F.lit(partitions)).cast("int")
-    df = C.with_block(df.withColumn("partition", part), order, width)
-    carries = []
-    for p in range(partitions):
-        mine = F.col("partition") == p
-        carries += [C.Carry(f"_arr{p}", F.max(F.when(mine, F.col(clock))), C.PREV_MAX),
-                    C.Carry(f"_ts{p}", F.max(F.when(mine, F.col(ts))), C.PREV_MAX)]
-    df = C.attach_carry(df, [], carries)
-    before = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    idle_us = int(idle_s * 1_000_000)
-    holds = []
-    for p in range(partitions):
-        mine = F.col("partition") == p
-        last_arrival = F.greatest(F.col(f"_arr{p}"), F.max(F.when(mine, F.col(clock))).over(before))
-        largest = F.greatest(F.col(f"_ts{p}"), F.max(F.when(mine, F.col(ts))).over(before))
-        active = (F.unix_micros(F.col(clock)) - F.unix_micros(last_arrival)) <= idle_us
-        holds.append(F.when(active, largest))
-    candidate = F.least(*holds) - F.lit(delay_s) if len(holds) > 1 else holds[0] - F.lit(delay_s)
-    df = df.withColumn("_candidate", candidate).drop(*[c.name for c in carries])
-    df = C.attach_carry(df, [], [C.Carry("_c_wm", F.max("_candidate"), C.PREV_MAX)])
-    upto = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    wm = F.greatest(F.col("_c_wm"), F.max("_candidate").over(upto))
-    return df.withColumn("watermark", wm).drop("_candidate", "_c_wm", C.BLOCK)
-
-
 def watermark_reach(traced: DataFrame, watermark: str = "_wm", order: str = "seq",
                     width: int = 1 << 16) -> DataFrame:
     """For every second ``v`` the watermark reaches, the first arrival at which it does.

@@ -1,4 +1,4 @@
-"""Orders: time parts for the partitioned order table, and hourly totals."""
+"""Hourly totals of orders."""
 
 from __future__ import annotations
 
@@ -6,14 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def order_rows(df: DataFrame) -> DataFrame:
-    """``user_id, order_amount, dt, h, m`` with UTC day, hour and minute strings."""
-    return df.select("user_id", F.col("amount").alias("order_amount"),
-                     F.date_format("ts", "yyyy-MM-dd").alias("dt"),
-                     F.date_format("ts", "HH").alias("h"),
-                     F.date_format("ts", "mm").alias("m"))
-
-
 def amount_by_hour(df: DataFrame) -> DataFrame:
     """Orders and total amount per user and UTC hour, each order counted once.
 

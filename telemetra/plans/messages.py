@@ -10,6 +10,7 @@ from telemetra.operators import parsing
 from telemetra.operators.dedupe import first_arrival
 from telemetra.operators.routing import connect_values
 from telemetra.plans.common import lines, readings
+from telemetra.session import new_output_dir
 
 RELAY_INPUT_TOPIC = "telemetry.raw"
 RELAY_OUTPUT_TOPIC = "sinktest"
@@ -35,15 +36,25 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.message_outcomes(parsing.classify_messages(lines(spark, data_dir)))
 
 
-def kafka_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages of the input topic rewritten as tuple text for the output topic."""
+def _relayed(messages: DataFrame, rejects: str) -> DataFrame:
+    """Messages as tuple text; those that can't be relayed are written to the folder ``rejects``."""
+    parsing.relay_rejects(messages).write.parquet(rejects)
+    return parsing.relay_values(messages)
+
+
+def kafka_relay(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Messages of the input topic rewritten as tuple text for the output topic.
+
+    Rejected messages are recorded with their reason in ``rejects``, by
+    default a new folder under the checkpoint root.
+    """
     raw = lines(spark, data_dir).filter(F.col("topic") == RELAY_INPUT_TOPIC)
-    return parsing.relay_values(raw)
+    return _relayed(raw, rejects or new_output_dir(spark, "relay_rejects"))
 
 
-def file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message line, as from a text file, rewritten as tuple text."""
-    return parsing.relay_values(lines(spark, data_dir))
+def file_to_topic(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every message line, as from a text file, rewritten as tuple text; rejects as above."""
+    return _relayed(lines(spark, data_dir), rejects or new_output_dir(spark, "file_rejects"))
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from telemetra.plans.common import VALID_READINGS_CTE, keyed_numbers, valid_read
 WINDOW_S = 15
 DELAY_S = 3
 LATENESS_S = 60
-#: Emit interval of the periodic watermark generator.
-WATERMARK_INTERVAL_MS = 50
 
 
 def tumbling_min_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,28 +60,10 @@ def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.with_watermark_trace(df, DELAY_S).select("seq", "watermark")
 
 
-def watermark_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each valid reading, the watermark a 50 ms periodic generator had emitted."""
-    df = valid_readings(spark, data_dir).select("seq", "ts", "arrived_at")
-    out = lateness.with_periodic_watermark(df, WATERMARK_INTERVAL_MS, DELAY_S)
-    return out.select("seq", "arrived_at", "watermark")
-
-
-#: Input partitions of the idleness watermark and how long a silent one may hold it.
-IDLE_PARTITIONS = 4
-IDLE_TIMEOUT_S = 1.0
 #: Inactivity timeout of the event-time timer job.
 TIMER_TIMEOUT_S = 10
 
 
-def watermark_idleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each valid reading, its input partition and the watermark across partitions,
-    where a partition silent for 1 s stops holding the watermark back."""
-    df = valid_readings(spark, data_dir).select("seq", "id", "ts", "arrived_at")
-    out = lateness.with_idle_aware_watermark(df, IDLE_PARTITIONS, IDLE_TIMEOUT_S, DELAY_S)
-    return out.select("seq", "partition", "arrived_at", "watermark")
-
-
 def event_time_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time inactivity timers per sensor: set on each reading, deleted by the next,
     fired by the watermark."""

@@ -59,24 +59,24 @@ def _digest(df: DataFrame, group: Sequence[str], line: str) -> DataFrame:
 
 def confirm_written(expected: DataFrame, written: DataFrame, group: Sequence[str],
                     line: str = "line") -> DataFrame:
-    """The expected rows of every group whose written lines match exactly.
+    """The expected rows, once the written lines are known to match them.
 
     ``expected`` has ``*group, line`` and any other columns (such as the
     arrival position a line came from); ``written`` is the read-back with
     ``*group, value``. Each group (one output file or folder) is compared by
     line count and a checksum of its lines as a multiset, so the check costs
     two aggregations whatever the skew, and no line is ever paired with
-    another. A group with a missing, extra or altered line is left out.
+    another. A missing, extra or altered line raises ``ValueError`` with the
+    group and both counts.
     """
-    keys = list(group) or ["_g"]
-    if not group:
-        expected = expected.withColumn("_g", F.lit(0))
-        written = written.withColumn("_g", F.lit(0))
-    want = _digest(expected, keys, line)
-    got = _digest(written.withColumnRenamed("value", line), keys, line).select(
-        *keys, F.col("_n").alias("_n_got"), F.col("_h").alias("_h_got"))
-    agreed = (want.join(got, on=keys, how="inner")
-              .filter((F.col("_n") == F.col("_n_got")) & (F.col("_h") == F.col("_h_got")))
-              .select(*keys))
-    out = expected.join(agreed, on=keys, how="left_semi")
-    return out.drop("_g") if not group else out
+    want = _digest(expected, group, line).withColumns({"_n_got": F.lit(0), "_h_got": F.lit(0)})
+    got = _digest(written.withColumnRenamed("value", line), group, line).select(
+        *group, F.lit(0).alias("_n"), F.lit(0).alias("_h"),
+        F.col("_n").alias("_n_got"), F.col("_h").alias("_h_got"))
+    sums = want.unionByName(got).groupBy(*group).agg(
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("_n", "_h", "_n_got", "_h_got")])
+    wrong = sums.filter((F.col("_n") != F.col("_n_got")) | (F.col("_h") != F.col("_h_got"))).first()
+    if wrong:
+        where = ", ".join(f"{c}={wrong[c]}" for c in group) or "the output"
+        raise ValueError(f"written lines differ in {where}: {wrong['_n']} expected, {wrong['_n_got']} found")
+    return expected

@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 
 from telemetra.sinks.files import read_lines, write_lines
 
-#: Most rule or tag rows a job accepts; rule tables are small configuration.
-MAX_RULES = 10_000
-
-
-def bounded_rows(small: DataFrame, limit: int = MAX_RULES) -> DataFrame:
-    """Broadcast a configuration table after checking it really is small."""
-    n = small.count()
-    if n > limit:
-        raise ValueError(f"configuration table has {n} rows, more than {limit}")
-    return F.broadcast(small)
-
 
 def _empty_reports(spark: SparkSession, base: str, column: str, names: Sequence[str]) -> None:
     """Create each named report as a folder holding one empty part file."""
@@ -44,13 +33,13 @@ def _empty_reports(spark: SparkSession, base: str, column: str, names: Sequence[
 def fanout_rows(records: DataFrame, tags: DataFrame, all_name: str = "86") -> DataFrame:
     """Every record under ``<all_name>.txt``, plus under ``<tag>.txt`` when its id equals a tag.
 
-    ``records`` has ``id`` and the rendered ``line``; ``tags`` has ``tag``.
+    ``records`` has ``id`` and the rendered ``line``; ``tags`` has ``tag``. A
+    record is rendered once and repeated for its second file.
     """
-    tag_table = bounded_rows(tags.select("tag").distinct())
-    everything = records.withColumn("file", F.lit(f"{all_name}.txt"))
-    tagged = (records.join(tag_table, records["id"] == tag_table["tag"], "inner")
-              .withColumn("file", F.concat(F.col("tag"), F.lit(".txt"))).drop("tag"))
-    return everything.unionByName(tagged)
+    listed = tags.select(F.col("tag").alias("_tag")).distinct()
+    names = F.array_compact(F.array(F.lit(f"{all_name}.txt"), F.concat(F.col("_tag"), F.lit(".txt"))))
+    return (records.join(listed, F.col("id") == F.col("_tag"), "left")
+            .withColumn("file", F.explode(names)).drop("_tag"))
 
 
 def write_fanout(records: DataFrame, tags: DataFrame, base: str, all_name: str = "86",
@@ -59,14 +48,16 @@ def write_fanout(records: DataFrame, tags: DataFrame, base: str, all_name: str =
     spark = records.sparkSession
     rows = fanout_rows(records, tags, all_name)
     write_lines(rows, "line", base, mode="overwrite", line_sep=line_sep, partition_by=["file"])
-    tag_table = bounded_rows(tags.select("tag").distinct())
-    empty = tag_table.join(records.select("id"), tag_table["tag"] == records["id"], "left_anti")
-    _empty_reports(spark, base, "file", [f"{r.tag}.txt" for r in empty.collect()])
+    # Tags are matched first, so the list of filled reports is no longer than that of tags.
+    listed = tags.select("tag").distinct()
+    filled = records.select(F.col("id").alias("tag")).join(listed, "tag", "left_semi").distinct()
+    empty = listed.join(filled, "tag", "left_anti").filter(F.col("tag").isNotNull())
+    _empty_reports(spark, base, "file", [f"{r.tag}.txt" for r in empty.toLocalIterator()])
 
 
 def rule_records(readings: DataFrame, rules: DataFrame, render) -> DataFrame:
     """Readings joined to the rule with their tag; ``render(field_delimiter)`` makes the record."""
-    table = bounded_rows(rules.select("tag", "row_delimiter", "field_delimiter"))
+    table = rules.select("tag", "row_delimiter", "field_delimiter")
     joined = readings.join(table, readings["id"] == table["tag"], "inner")
     return joined.withColumn("record", render(F.col("field_delimiter")))
 
@@ -89,6 +80,6 @@ def read_by_rule(spark: SparkSession, base: str, rules: DataFrame, delimiters: S
     out = None
     for delimiter in delimiters:
         tags = rules.filter(F.col("row_delimiter") == delimiter).select("tag")
-        part = read_lines(spark, base, delimiter, ["tag"]).join(F.broadcast(tags), "tag", "left_semi")
+        part = read_lines(spark, base, delimiter, ["tag"]).join(tags, "tag", "left_semi")
         out = part if out is None else out.unionByName(part)
     return out

@@ -123,28 +123,30 @@ def drain(query: StreamingQuery, input_rows: int, extra_batches: int = 2, timeou
 
     Waits until ``input_rows`` rows have been consumed and ``extra_batches``
     further batches have run (so the last watermark and timeouts take
-    effect), or until ``timeout_s`` passes, which raises. For queries that
-    keep scheduling batches, such as those serving processing-time
-    timeouts, where ``processAllAvailable`` would not return.
+    effect). Raises if no batch ends for ``timeout_s``. For queries that keep
+    scheduling batches, such as those serving processing-time timeouts, where
+    ``processAllAvailable`` would not return.
     """
     import time
 
+    consumed, seen, done_at = 0, -1, None
     deadline = time.monotonic() + timeout_s
-    done_at = None
     try:
         while time.monotonic() < deadline:
             if query.exception() is not None:
                 raise query.exception()
-            progress = query.recentProgress
-            consumed = sum(p["numInputRows"] for p in progress)
-            if progress and consumed >= input_rows:
-                last = progress[-1]["batchId"]
-                if done_at is None:
-                    done_at = last
-                if last >= done_at + extra_batches:
+            # Only recent batches are listed, so each is counted once, when it appears.
+            for progress in query.recentProgress:
+                if progress["batchId"] > seen:
+                    seen = progress["batchId"]
+                    consumed += progress["numInputRows"]
+                    deadline = time.monotonic() + timeout_s
+            if seen >= 0 and consumed >= input_rows:
+                done_at = seen if done_at is None else done_at
+                if seen >= done_at + extra_batches:
                     return
             time.sleep(0.2)
-        raise TimeoutError(f"query did not drain {input_rows} rows in {timeout_s} s")
+        raise TimeoutError(f"no batch ended for {timeout_s} s; {consumed} of {input_rows} rows were read")
     finally:
         query.stop()
 

@@ -130,7 +130,7 @@ def test_lateness_trace(spark, width):
     assert [r["class"] for r in classified.orderBy("seq").collect()] == \
         ["on_time", "on_time", "late_ok", "on_time", "late_ok", "on_time", "too_late", "on_time", "too_late"]
     assert [r["watermark"] for r in classified.orderBy("seq").collect()] == [None, -2, 15, 15, 74, 74, 75, 75, 76]
-    log = lateness.firing_log(classified, width=width)
+    log = lateness.firing_log(classified)
     got = sorted((int(r.window_start.timestamp()), r.through_seq, r.kind, r.min_temperature, r.last_ts)
                  for r in log.collect())
     assert got == [(0, 1, "on_time", 30.0, 1), (0, 3, "late", 20.0, 5), (0, 5, "late", 10.0, 6),
@@ -211,3 +211,25 @@ def test_side_output_and_sources(spark, tmp_path):
     frame = as_topic_frame(captured)
     assert frame.columns == ["arrival_seq", "topic", "partition", "offset", "key", "value", "timestamp"]
     assert [r.value for r in relay_values(frame).collect()] == ["(a,1,2.5)"]
+
+
+def test_first_arrival_keeps_the_sign_of_zero(spark):
+    copies = spark.createDataFrame([(1, "a", 1, -0.0), (2, "a", 1, 0.0)], READING)
+    kept = first_arrival(copies, ["id", "ts", "temperature"], "seq").collect()
+    assert [(r.seq, str(r.temperature)) for r in kept] == [(1, "-0.0")]
+
+
+def test_no_jump_between_equal_infinities(spark):
+    inf = float("inf")
+    rows = spark.createDataFrame([(1, "a", 1, inf), (2, "a", 2, inf), (3, "a", 3, -inf)], READING)
+    assert [r.seq for r in alerts.jump_alerts(rows).collect()] == [3]
+
+
+def test_relay_records_what_it_rejects(spark, tmp_path):
+    from telemetra.plans.messages import kafka_relay
+    from telemetra.sources.tables import READING_LINES
+
+    rows = [(1, "telemetry.raw", 0, 1, None, "a,1,2.5", None), (2, "telemetry.raw", 0, 2, None, "a,1", None)]
+    spark.createDataFrame(rows, READING_LINES).write.parquet(f"{tmp_path}/reading_lines.parquet")
+    assert [r.value for r in kafka_relay(spark, str(tmp_path), f"{tmp_path}/rejects").collect()] == ["(a,1,2.5)"]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == [(2, "a,1", "too_few_fields")]

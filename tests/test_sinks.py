@@ -1,14 +1,18 @@
 """Writers: exact bytes, read-back checks, partitioned tables, hashes and upserts."""
 
+import datetime as dt
 import glob
 import json
 import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from telemetra.plans import exports
 from telemetra.sinks import files, jdbc, kv, reports, tables
+from telemetra.sources.tables import SENSOR_READINGS
 
 READING = "seq bigint, id string, ts bigint, temperature double"
 
@@ -26,17 +30,42 @@ def test_text_lines_exact_bytes(spark):
     assert sorted(r.value for r in back.collect()) == [" b ,x,", "a,1,2.0"]
 
 
-def test_confirm_written_drops_altered_group(spark):
+def test_confirm_written_raises_for_a_group_that_differs(spark):
     expected = spark.createDataFrame([("f1", 1, "x"), ("f1", 2, "x"), ("f2", 3, "y")],
                                      "file string, seq bigint, line string")
     good = spark.createDataFrame([("f1", "x"), ("f1", "x"), ("f2", "y")], "file string, value string")
     assert files.confirm_written(expected, good, ["file"]).count() == 3
     missing = spark.createDataFrame([("f1", "x"), ("f2", "y")], "file string, value string")
-    assert sorted(r.seq for r in files.confirm_written(expected, missing, ["file"]).collect()) == [3]
+    with pytest.raises(ValueError, match="file=f1: 2 expected, 1 found"):
+        files.confirm_written(expected, missing, ["file"])
     altered = spark.createDataFrame([("f1", "x"), ("f1", "x"), ("f2", "z")], "file string, value string")
-    assert sorted(r.seq for r in files.confirm_written(expected, altered, ["file"]).collect()) == [1, 2]
-    whole = files.confirm_written(expected.drop("file"), altered.drop("file"), [])
-    assert whole.count() == 0
+    with pytest.raises(ValueError, match="file=f2: 1 expected, 1 found"):
+        files.confirm_written(expected, altered, ["file"])
+    with pytest.raises(ValueError, match="the output: 3 expected, 3 found"):
+        files.confirm_written(expected.drop("file"), altered.drop("file"), [])
+
+
+def test_exports_keep_an_id_with_a_carriage_return(spark, tmp_path):
+    # Made-up readings; one id holds a carriage return.
+    rows = [(1, "s\r1", 1772409600, 2.5, dt.datetime(2026, 3, 2)), (2, "s2", 1772409601, 3.5, dt.datetime(2026, 3, 2))]
+    spark.createDataFrame(rows, SENSOR_READINGS).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    for export in (exports.csv_export, exports.record_text_export, exports.rolling_file_sink):
+        assert export(spark, str(tmp_path)).count() == 2
+
+
+def test_latest_temperatures_go_to_the_hash(spark, tmp_path):
+    rows = [(1, "s1", 1772409600, 2.5, dt.datetime(2026, 3, 2)), (2, "s1", 1772409601, 3.5, dt.datetime(2026, 3, 2))]
+    spark.createDataFrame(rows, SENSOR_READINGS).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    log = f"{tmp_path}/hash"
+
+    class Client:
+        def hset(self, name, mapping):
+            with open(log, "a") as out:
+                out.write(f"{name} {mapping}")
+
+    exports.latest_temperature_kv(spark, str(tmp_path), Client)
+    with open(log) as written:
+        assert written.read() == "sensor_temp {'s1': '3.5'}"
 
 
 def test_partitioned_table_round_trip(spark):

@@ -36,19 +36,6 @@ def model_timers(rows, timeout=10, delay=3):
     return sorted(out, key=repr)
 
 
-def model_idle(rows, part_of, idle=1.0, delay=3):
-    state, wm, out = {}, None, []
-    for seq, _, ts, arrival in rows:
-        holds = [largest for last, largest in state.values() if (arrival - last).total_seconds() <= idle]
-        if holds:
-            cand = min(holds) - delay
-            wm = cand if wm is None else max(wm, cand)
-        out.append((seq, wm))
-        last = state.get(part_of[seq])
-        state[part_of[seq]] = (arrival, ts if last is None else max(last[1], ts))
-    return sorted(out)
-
-
 @pytest.mark.parametrize("width", [5, 1 << 20])
 def test_inactivity_timers(spark, width):
     rows = _rows()
@@ -57,31 +44,3 @@ def test_inactivity_timers(spark, width):
                   for r in lateness.inactivity_timers(df, 10, 3, width=width).collect()),
                  key=repr)
     assert got == model_timers(rows) and len(got) > 20
-
-
-@pytest.mark.parametrize("width", [5, 1 << 20])
-def test_idle_aware_watermark(spark, width):
-    rows = _rows(seed=5)
-    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, arrived_at timestamp")
-    res = lateness.with_idle_aware_watermark(df, 4, 1.0, 3, width=width).collect()
-    part_of = {r.seq: r.partition for r in res}
-    assert sorted((r.seq, r.watermark) for r in res) == model_idle(rows, part_of)
-    assert len(set(part_of.values())) > 1
-
-
-def model_periodic(rows, interval_ms=50, delay=3):
-    out = []
-    for seq, _, _, arrival in rows:
-        tick = int((arrival - EPOCH).total_seconds() * 1_000_000) // (interval_ms * 1000)
-        seen = [ts for _, _, ts, a in rows
-                if int((a - EPOCH).total_seconds() * 1_000_000) // (interval_ms * 1000) < tick]
-        out.append((seq, max(seen) - delay if seen else None))
-    return sorted(out)
-
-
-@pytest.mark.parametrize("interval_ms", [50, 2000])
-def test_periodic_watermark(spark, interval_ms):
-    rows = _rows(seed=7, n=120)
-    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, arrived_at timestamp")
-    res = lateness.with_periodic_watermark(df, interval_ms, 3, width=4).collect()
-    assert sorted((r.seq, r.watermark) for r in res) == model_periodic(rows, interval_ms)
