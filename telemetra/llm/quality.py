@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.staging import staged
 from telemetra.llm.text_measures import (bound, duplicate_lines, repeated_words, symbol_count,
                                          words)
 
@@ -139,7 +140,9 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
     sample = known.filter(picked).select("doc_id", (F.col("quality") == 1).alias("good"))
     texts = documents.select("doc_id", "text", F.col(stratum).alias("stratum"))
     # The sample's size is bounded by ``max_labelled``, and so are the strata found in it.
-    labelled = with_measures(texts.join(F.broadcast(sample), "doc_id")).filter(~F.col("base_failed"))
+    # Written first: a filter on the measures would otherwise be applied to all texts before the join.
+    labelled = staged(with_measures(texts.join(F.broadcast(sample), "doc_id")).select(
+        "stratum", "severity", "good", "base_failed"), "labelled").filter(~F.col("base_failed"))
     cutoffs = certified_cutoffs(labelled).select(F.col("stratum").alias("_stratum"),
                                                  F.col("cutoff").alias("_cutoff"))
     judged = with_measures(documents).join(
