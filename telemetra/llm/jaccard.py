@@ -6,8 +6,8 @@ A join on Jaccard similarity in four steps, none of which drops a pair:
    sets share it) and its PartEnum signatures.
 2. Signatures are grouped; the sets that share one are candidates. Each set is
    noted under the smallest set that it shares a signature with, its pivot.
-3. Only the sets of candidates are made again from their texts. Sets under one
-   pivot are compared exactly, large groups in blocks of bounded size.
+3. The texts of candidates are sent to their pivots, where their sets are made
+   again and compared exactly, large groups in blocks of bounded size.
 4. Links between different sets are joined into components.
 """
 
@@ -135,39 +135,30 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def _linked(percent: int):
+def _linked(percent: int, size: int):
     def link(members: pa.Table) -> pa.Table:
         """Links each set of a block to the smallest set that it reaches within the block."""
-        nodes = members["node"].to_numpy()
-        order = np.argsort(nodes)
-        elements = members["elements"]
-        similar = similar_pairs([elements[int(i)].values.to_numpy().view(np.uint64) for i in order],
-                                percent)
+        sets: dict[int, np.ndarray] = {}
+        for node, text in zip(members["node"].to_pylist(), members["text"], strict=True):
+            if node not in sets:
+                elements = shingle_set(text.as_py(), size)
+                # Where ids repeat, a text may be another than the one that was named.
+                if len(elements) and set_name(elements) == node:
+                    sets[node] = elements
+        nodes = np.array(sorted(sets), np.int64)
         reach = np.arange(len(nodes))
-        while True:
-            least = np.where(similar, reach[None, :], len(nodes)).min(axis=1)
-            least = np.minimum(least, reach)[np.minimum(least, reach)]
-            if (least == reach).all():
-                break
-            reach = least
-        nodes = nodes[order]
+        if len(nodes) > 1:
+            similar = similar_pairs([sets[n] for n in nodes.tolist()], percent)
+            while True:
+                least = np.minimum(np.where(similar, reach[None, :], len(nodes)).min(axis=1), reach)
+                if (least[least] == reach).all():
+                    break
+                reach = least[least]
         found = reach != np.arange(len(nodes))
         return pa.table({"a": nodes[found], "b": nodes[reach[found]]})
     return link
 
 
-def _sets_of(size: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                found = [shingle_set(x.as_py(), size) for x in part.column("text")]
-                yield pa.RecordBatch.from_pydict({
-                    "node": pa.array([set_name(x) if len(x) else None for x in found], pa.int64()),
-                    "elements": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))})
-    return sets
-
-
 def similar_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -189,12 +180,9 @@ def similar_documents(documents: DataFrame, percent: int = 80, size: int = 5) ->
     under = staged(packs.filter("bucket >= 0").groupBy("bucket")
                    .applyInArrow(_pivots, "pivot bigint, node bigint").distinct(), "candidates")
 
-    # One text of each candidate set.
+    # One document stands for each candidate set.
     nodes = under.select("node").union(under.select("pivot")).distinct()
     chosen = named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = (texts.join(chosen.select("doc_id"), "doc_id").select("text")
-            .mapInArrow(_sets_of(size), "node bigint, elements array<bigint>")
-            .filter("node is not null").dropDuplicates(["node"]))
     members = under.union(under.select("pivot", "pivot").distinct())
     blocks = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -204,8 +192,9 @@ def similar_documents(documents: DataFrame, percent: int = 80, size: int = 5) ->
              .filter((F.col("blocks") == 1) | (F.col("own") != F.col("other")))
              .select("pivot", "node", F.least("own", "other").alias("i"),
                      F.greatest("own", "other").alias("j")))
-    links = cells.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(
-        _linked(percent), "a bigint, b bigint")
+    # Texts travel to their groups, being smaller than their sets of hashes.
+    links = (texts.join(cells.join(chosen, "node"), "doc_id").select("pivot", "i", "j", "node", "text")
+             .groupBy("pivot", "i", "j").applyInArrow(_linked(percent, size), "a bigint, b bigint"))
     groups = connected_components(links)
 
     placed = named.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
