@@ -25,7 +25,9 @@ DICTIONARY_FRAME = 0x184D2A5D
 SEPARATOR = "P*M\x18\0\0\0\0"
 DICTIONARY_BYTES = 32_768
 #: Record bytes that a file's dictionary is trained on, about.
-SAMPLE_BYTES = 2_000_000
+SAMPLE_BYTES = 1_000_000
+#: Compressed bytes read at a time.
+READ_BYTES = 16_384
 #: Payloads from this size on are stored once; shorter ones aren't worth a reference.
 MIN_SHARED_BYTES = 1000
 
@@ -145,12 +147,16 @@ def frames(archive: bytes) -> Iterator[bytes]:
                 decompressor = zstandard.ZstdDecompressor(dict_data=trained)
             at += 8 + length
             continue
-        reader = decompressor.decompressobj()
-        record = reader.decompress(memoryview(archive)[at:])
-        if not reader.eof:
-            raise zstandard.ZstdError("a record's frame is cut short")
-        yield record
-        at = len(archive) - len(reader.unused_data)
+        reader, parts = decompressor.decompressobj(), []
+        # Small steps, since what follows a frame is copied when it ends.
+        while not reader.eof:
+            if at >= len(archive):
+                raise zstandard.ZstdError("a record's frame is cut short")
+            step = archive[at:at + READ_BYTES]
+            parts.append(reader.decompress(step))
+            at += len(step)
+        at -= len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
