@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _UNSETTLED = regex.compile("[\x1c-\x1f]|[^\x00-\u052f]")
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Rows that a worker gets at a time; it holds their texts, ids and decoded texts at once.
+BATCH_ROWS = 1000
 #: Characters of text whose words are merged together.
 BATCH_CHARS = 4_000_000
 
@@ -227,8 +229,10 @@ def tokenizer_columns(spark: SparkSession, tokenizer_file: str):
     token. A null text encodes as an empty one; null ids decode to null; ids
     outside the vocabulary decode to nothing. Strings of special tokens in a
     text become those tokens. The file is read here and sent to the workers,
-    so it need not exist on them; its size does not depend on the data.
+    so it need not exist on them; its size does not depend on the data. The
+    session's Arrow batches are limited to ``BATCH_ROWS`` rows.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
 
