@@ -27,19 +27,24 @@ TOO_LATE = "too_late"
 
 
 def with_watermark_trace(df: DataFrame, delay_s: int = 3, order: str = "seq", ts: str = "ts",
-                         width: int = C.DEFAULT_WIDTH, name: str = "watermark") -> DataFrame:
-    """Add the watermark in force when each row arrives; null for the first row."""
+                         width: int = C.DEFAULT_WIDTH, name: str = "watermark",
+                         reached: int | None = None) -> DataFrame:
+    """Add the watermark in force when each row arrives; null for the first row.
+
+    ``reached`` is the largest event time of rows that arrived before ``df``, if any.
+    """
     df = C.with_block(df, order, width)
     df = C.attach_carry(df, [], [C.Carry("_c_max", F.max(ts), C.PREV_MAX)])
     before = Window.partitionBy(C.BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.col("_c_max"), F.max(ts).over(before))
+    seen = F.greatest(F.col("_c_max"), F.max(ts).over(before), F.lit(reached).cast("bigint"))
     return df.withColumn(name, seen - F.lit(delay_s)).drop("_c_max", C.BLOCK)
 
 
 def classify_lateness(df: DataFrame, size_s: int = 15, delay_s: int = 3, lateness_s: int = 60,
-                      order: str = "seq", ts: str = "ts", width: int = C.DEFAULT_WIDTH) -> DataFrame:
+                      order: str = "seq", ts: str = "ts", width: int = C.DEFAULT_WIDTH,
+                      reached: int | None = None) -> DataFrame:
     """Add ``window_start`` (epoch seconds, ``_start``), ``watermark`` and ``class``."""
-    df = with_watermark_trace(df, delay_s, order, ts, width)
+    df = with_watermark_trace(df, delay_s, order, ts, width, reached=reached)
     start = tumbling_start(F.col(ts), size_s)
     end = start + F.lit(size_s)
     wm = F.col("watermark")

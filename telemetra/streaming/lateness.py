@@ -1,118 +1,136 @@
 """Event-time windows with allowed lateness and a late output, on a stream.
 
-Each sensor's open windows live in the query's state (start, minimum, last
-ts and arrival position, count, fired). In every micro-batch a sensor's
-readings are taken in arrival order and classified against the watermark in
-force for that batch (largest event time of earlier batches minus the
-delay): an on-time reading joins its window; a reading whose window has
-ended but is within the allowed lateness joins it and refires it at once; a
-later one goes to the late output unchanged. When the watermark passes a
-window's end the window fires once; it is dropped when the watermark passes
-its end plus the lateness. An event-time timeout wakes sensors that have
-gone quiet, so their windows fire without new readings.
-
-Sensors are woken by a processing-time timeout (``wake_ms``): an event-time
-timeout would make Spark drop readings behind the watermark before they
-reach the function, and those are exactly the late readings to accept or
-divert. Such a query keeps scheduling batches to serve the timeouts, so run
-it with a processing-time trigger; a bounded replay is ended with
-``processAllAvailable()`` and ``stop()``, after a final reading with a
-far-future time and a null id (which emits nothing) to flush the last
-windows.
-
-With one reading per micro-batch the results equal the batch operators of
-:mod:`telemetra.operators.lateness`; larger batches classify all their
-readings against the same watermark.
+Each micro-batch goes through the same operators as a whole table does in
+:mod:`telemetra.operators.lateness`. What they need to know of earlier
+batches, the largest event time and the windows still open, is read from what
+the batch before wrote. So the results do not depend on how the readings are
+cut into batches, as long as batches bring them in arrival order.
+
+A batch writes everything to a folder of its own, ``<base>/batch=<id>``, and
+replaces it when it is run again after a failure. One column, ``table``, tells
+the kinds of rows apart:
+
+``firing``      a window's result: once when its end has passed (``on_time``), and
+                again with each late reading that it still accepts (``late``)
+``closed``      the final result of a window past its allowed lateness
+``open``        the results so far of windows that still accept readings
+``late``        readings too late for their window, unchanged
+``quarantine``  invalid readings, with the first failing check in ``kind``
+``clock``       the largest event time so far
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT = ("kind string, id string, window_start long, through_seq long, min_temperature double, "
-          "last_ts long, accepted long, seq long, ts long, temperature double")
-STATE = ("starts array<long>, mins array<double>, last_ts array<long>, last_seq array<long>, "
-         "counts array<long>, fired array<boolean>")
-
-
-def _windows(state: GroupState) -> dict[int, list]:
-    if not state.exists:
-        return {}
-    starts, mins, last_ts, last_seq, counts, fired = state.get
-    return {int(s): [float(m), int(t), int(q), int(c), bool(f)]
-            for s, m, t, q, c, f in zip(starts, mins, last_ts, last_seq, counts, fired)}
-
-
-def make_window_function(size_s: int = 15, lateness_s: int = 60, wake_ms: int = 1000):
-    """The per-sensor state function for ``applyInPandasWithState``."""
-
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = key[0]
-        if sensor is None:
-            for _ in batches:
-                pass
-            return
-        wm_ms = state.getCurrentWatermarkMs()
-        wm = wm_ms // 1000 if wm_ms > 0 else None
-        windows = _windows(state)
-        out = []
-
-        def fire_due():
-            for start in sorted(windows):
-                win = windows[start]
-                if not win[4] and wm >= start + size_s:
-                    win[4] = True
-                    out.append(("on_time", sensor, start, win[2], win[0], win[1], win[3], None, None, None))
-
-        if wm is not None:
-            fire_due()
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-            for seq, ts, temp in zip(rows["seq"], rows["ts"], rows["temperature"]):
-                seq, ts, temp = int(seq), int(ts), float(temp)
-                start = ts - ts % size_s
-                end = start + size_s
-                if wm is not None and wm >= end + lateness_s:
-                    out.append(("too_late", sensor, start, None, None, None, None, seq, ts, temp))
-                    continue
-                win = windows.get(start)
-                if win is None:
-                    win = windows[start] = [temp, ts, seq, 0, False]
-                win[0] = min(win[0], temp)
-                win[1], win[2], win[3] = ts, seq, win[3] + 1
-                if wm is not None and wm >= end:
-                    win[4] = True
-                    out.append(("late", sensor, start, seq, win[0], ts, win[3], None, None, None))
-        if wm is not None:
-            for start in [s for s in windows if wm >= s + size_s + lateness_s]:
-                del windows[start]
-        if windows:
-            starts = sorted(windows)
-            state.update((starts, [windows[s][0] for s in starts], [windows[s][1] for s in starts],
-                          [windows[s][2] for s in starts], [windows[s][3] for s in starts],
-                          [windows[s][4] for s in starts]))
-            state.setTimeoutDuration(wake_ms)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT.split(", ")])
-
-    return run
-
-
-def windows_with_lateness(readings: DataFrame, size_s: int = 15, delay_s: int = 3,
-                          lateness_s: int = 60, wake_ms: int = 1000) -> DataFrame:
-    """Firings (``on_time``, ``late``) and late readings (``too_late``) of a reading stream.
-
-    ``readings`` holds valid ``seq, id, ts, temperature``.
+from pyspark.sql.streaming import StreamingQuery
+
+from telemetra.functions.readings import rejection_reason
+from telemetra.operators.lateness import LATE_OK, ON_TIME, TOO_LATE, classify_lateness
+
+#: Rows of all kinds. For windows, ``seq`` and ``ts`` are those of the last accepted reading,
+#: ``temperature`` is the minimum and ``start`` the window's start in epoch seconds.
+ROWS = ("id string, start bigint, seq bigint, ts bigint, temperature double, accepted bigint, "
+        "fired boolean, kind string, table string")
+_COLUMNS = [column.split()[0] for column in ROWS.split(", ")]
+
+
+def _aligned(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with the columns of ``ROWS``, null where they have none."""
+    rows = rows.withColumns(columns)
+    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in _COLUMNS])
+
+
+def advance_windows(classified: DataFrame, open_windows: DataFrame, watermark: int | None,
+                    size_s: int, lateness_s: int) -> DataFrame:
+    """Firings, closed windows and open windows after a batch of classified readings.
+
+    ``open_windows`` are those before the batch, ``watermark`` is the one after
+    it. On-time readings of a window all arrive before its late ones, so they
+    are summed up to one row first.
+    """
+    arrived = classified.withColumnRenamed("_start", "start").withColumn("accepted", F.lit(1).cast("bigint"))
+    columns = ["id", "start", "seq", "ts", "temperature", "accepted"]
+    on_time = (open_windows.filter(~F.col("fired")).select(columns)
+               .union(arrived.filter(F.col("class") == ON_TIME).select(columns))
+               .groupBy("id", "start").agg(
+                   F.max("seq").alias("_seq"), F.max_by("ts", "seq").alias("ts"),
+                   F.min("temperature").alias("temperature"), F.sum("accepted").alias("accepted"))
+               .withColumnRenamed("_seq", "seq").select(*columns, F.lit("on_time").alias("kind")))
+    fired = open_windows.filter("fired").select(*columns, F.lit(None).cast("string").alias("kind"))
+    late = arrived.filter(F.col("class") == LATE_OK).select(*columns, F.lit("late").alias("kind"))
+
+    in_order = Window.partitionBy("id", "start").orderBy("seq")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = F.lit(watermark) >= F.col("start") + size_s
+    closed = F.lit(watermark) >= F.col("start") + size_s + lateness_s
+    last = F.lead("seq").over(in_order).isNull()
+    tables = F.array_compact(F.array(
+        F.when(F.col("kind").isNotNull() & ended, F.lit("firing")),
+        F.when(last, F.when(closed, F.lit("closed")).otherwise(F.lit("open")))))
+    results = on_time.union(fired).union(late).select(
+        "id", "start", "seq", "ts", F.min("temperature").over(so_far).alias("temperature"),
+        F.sum("accepted").over(so_far).alias("accepted"), ended.alias("fired"), "kind", tables.alias("_tables"))
+    return _aligned(results.withColumn("table", F.explode("_tables")))
+
+
+def windows_with_lateness(readings: DataFrame, base: str, checkpoint: str, size_s: int = 15,
+                          delay_s: int = 3, lateness_s: int = 60, available_now: bool = False,
+                          trigger_seconds: int | None = None) -> StreamingQuery:
+    """Keep windows over a stream of readings in ``base``, a folder that all workers share.
+
+    ``readings`` has ``seq, id, ts, temperature, arrived_at``. After a restart
+    from ``checkpoint``, open windows and the watermark continue where they were.
     """
-    events = readings.withColumn("_event_time", F.timestamp_seconds("ts")) \
-        .withWatermark("_event_time", f"{delay_s} seconds")
-    return (events.groupBy("id")
-            .applyInPandasWithState(make_window_function(size_s, lateness_s, wake_ms), OUTPUT, STATE,
-                                    "append", GroupStateTimeout.ProcessingTimeTimeout))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = (spark.read.schema(ROWS).parquet(f"{base}/batch={batch_id - 1}") if batch_id
+                  else spark.createDataFrame([], ROWS))
+        checked = batch.withColumn("kind", rejection_reason(*map(F.col, (
+            "id", "ts", "temperature", "arrived_at")))).persist()
+        try:
+            valid = checked.filter("kind = 'ok'").select("seq", "id", "ts", "temperature")
+            known = before.filter("table = 'clock'").agg(F.max("ts")).first()[0]
+            latest = valid.agg(F.max("ts")).first()[0]
+            reached = max((t for t in (known, latest) if t is not None), default=None)
+            classified = classify_lateness(valid, size_s, delay_s, lateness_s, reached=known)
+            windows = advance_windows(classified, before.filter("table = 'open'"),
+                                      None if reached is None else reached - delay_s, size_s, lateness_s)
+            late = _aligned(classified.filter(F.col("class") == TOO_LATE), table=F.lit("late"))
+            rejected = _aligned(checked.filter("kind != 'ok'"), table=F.lit("quarantine"))
+            clock = _aligned(spark.range(1).drop("id"), ts=F.lit(reached).cast("bigint"), table=F.lit("clock"))
+            (windows.union(late).union(rejected).union(clock)
+             .write.mode("overwrite").partitionBy("table").parquet(f"{base}/batch={batch_id}"))
+        finally:
+            checked.unpersist()
+
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
+
+
+def _written(spark: SparkSession, base: str) -> tuple[DataFrame, Column]:
+    """All rows under ``base``, and whether a row is a window still open after the last batch."""
+    rows = spark.read.schema(f"{ROWS}, batch bigint").parquet(base)
+    last = rows.filter("table = 'clock'").agg(F.max("batch")).first()[0]
+    return rows, (F.col("table") == "open") & (F.col("batch") == last)
+
+
+def window_firings(spark: SparkSession, base: str) -> DataFrame:
+    """Every firing so far; windows whose end has not passed yet fire with what they hold."""
+    rows, still_open = _written(spark, base)
+    return rows.filter((F.col("table") == "firing") | (still_open & ~F.coalesce("fired", F.lit(False)))).select(
+        "id", F.timestamp_seconds("start").alias("window_start"), F.col("seq").alias("through_seq"), "kind",
+        F.col("temperature").alias("min_temperature"), F.col("ts").alias("last_ts"))
+
+
+def window_results(spark: SparkSession, base: str, size_s: int = 15) -> DataFrame:
+    """The latest result of every window, closed or still open."""
+    rows, still_open = _written(spark, base)
+    return rows.filter((F.col("table") == "closed") | still_open).select(
+        "id", F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size_s).alias("window_end"),
+        F.col("temperature").alias("min_temperature"), F.col("ts").alias("last_ts"), "accepted")

@@ -1,53 +1,63 @@
-"""The streaming lateness job agrees with the batch operators, one reading per micro-batch."""
+"""The streaming window job gives the batch job's rows however its input is cut, and across a restart."""
 
+import datetime as dt
 import glob
 import os
+import random
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from telemetra.operators import lateness
-from telemetra.streaming.lateness import windows_with_lateness
-from telemetra.streaming.queries import drain
-
-SCHEMA = "seq bigint, id string, ts bigint, temperature double"
-#: (seq, id, event time, value): the lateness trace on key k, interleaved with key j.
-ROWS = [(1, "k", 1, 30.0), (2, "k", 18, 25.0), (3, "j", 16, 7.0), (4, "k", 5, 20.0), (5, "k", 77, 26.0),
-        (6, "k", 6, 10.0), (7, "j", 20, 1.0), (8, "k", 78, 27.0), (9, "k", 7, 5.0), (10, "k", 79, 28.0),
-        (11, "k", 8, 1.0), (12, "j", 95, 3.0)]
-FLUSH = (13, None, 10_000, 0.0)
-
-
-def _one_file_per_row(spark, rows):
-    folder = tempfile.mkdtemp(prefix="late-in-")
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], SCHEMA).coalesce(1).write.parquet(f"{folder}/tmp{i}")
-        src = glob.glob(f"{folder}/tmp{i}/part-*.parquet")[0]
-        dst = f"{folder}/r{i:03d}.parquet"
-        os.link(src, dst)
-        os.utime(dst, (1_000_000 + i, 1_000_000 + i))
-    return folder
-
-
-def test_stream_matches_batch(spark):
-    landing = _one_file_per_row(spark, ROWS + [FLUSH])
-    work = tempfile.mkdtemp(prefix="late-")
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/r*.parquet")
-
-    def sink(batch, batch_id):
-        batch.write.mode("append").parquet(f"{work}/out")
-
-    q = (windows_with_lateness(stream).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", f"{work}/ckpt").start())
-    drain(q, len(ROWS) + 1, extra_batches=2, timeout_s=180)
-    out = spark.read.parquet(f"{work}/out")
-
-    batch = lateness.classify_lateness(spark.createDataFrame(ROWS, SCHEMA), 15, 3, 60)
-    log = lateness.firing_log(batch)
-    want = sorted((r.id, int(r.window_start.timestamp()), r.through_seq, r.kind, r.min_temperature, r.last_ts)
-                  for r in log.collect())
-    got = sorted((r.id, r.window_start, r.through_seq, r.kind, r.min_temperature, r.last_ts)
-                 for r in out.filter(F.col("kind") != "too_late").collect())
-    assert got == want, (got, want)
-    late = sorted(r.seq for r in out.filter(F.col("kind") == "too_late").collect())
-    assert late == sorted(r.seq for r in lateness.late_output(batch).collect()) == [9, 11]
+from telemetra.streaming.lateness import window_firings, window_results, windows_with_lateness
+
+SCHEMA = "seq bigint, id string, ts bigint, temperature double, arrived_at timestamp"
+ARRIVED = dt.datetime(1970, 1, 1, 0, 30, tzinfo=dt.timezone.utc)
+#: (seq, id, event time, value): windows with on-time, accepted late and too late readings.
+TRACE = [(1, "k", 1, 30.0), (2, "k", 18, 25.0), (3, "j", 16, 7.0), (4, "k", 5, 20.0), (5, "k", 77, 26.0),
+         (6, "k", 6, 10.0), (7, "j", 20, 1.0), (8, "k", 78, 27.0), (9, "k", 7, 5.0), (10, "k", 79, 28.0),
+         (11, "k", 8, 1.0), (12, "j", 95, 3.0)]
+
+
+def _readings():
+    rng = random.Random(5)
+    more = [(13 + i, rng.choice("jkl"), max(0, 95 + i - rng.choice([0, 0, 1, 9, 40, 120])), float(rng.randrange(40)))
+            for i in range(120)]
+    bad = [(200, None, 5, 1.0), (201, "k", None, 1.0), (202, "k", 300, float("nan")), (203, "k", 10**9, 1.0)]
+    return [(*row, ARRIVED) for row in TRACE + more[:60] + bad + more[60:]]
+
+
+def _arrive(spark, folder, rows, first):
+    """Add rows to a watched folder as one file, numbered and dated by arrival."""
+    made = tempfile.mkdtemp(prefix="made-")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(made)
+    target = f"{folder}/r{first:04d}.parquet"
+    os.link(glob.glob(f"{made}/part-*.parquet")[0], target)
+    os.utime(target, (1_000_000 + first, 1_000_000 + first))
+
+
+@pytest.mark.parametrize("parts", [2, 7])
+def test_windows_do_not_depend_on_batches(spark, parts):
+    rows = _readings()
+    landing, work = tempfile.mkdtemp(prefix="late-in-"), tempfile.mkdtemp(prefix="late-")
+    cuts = [i * len(rows) // parts for i in range(parts + 1)]
+    # The second half arrives while the query is down.
+    for half in (range(parts // 2), range(parts // 2, parts)):
+        for i in half:
+            _arrive(spark, landing, rows[cuts[i]:cuts[i + 1]], i)
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        query = windows_with_lateness(stream, f"{work}/out", f"{work}/checkpoint", available_now=True)
+        assert query.awaitTermination(120)
+    valid = [r[:4] for r in rows if r[0] < 200]
+    batch = lateness.classify_lateness(spark.createDataFrame(valid, SCHEMA.rsplit(",", 1)[0]), 15, 3, 60).persist()
+
+    def same(got, want):
+        return sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+    assert same(window_firings(spark, f"{work}/out"), lateness.firing_log(batch))
+    assert same(window_results(spark, f"{work}/out"), lateness.final_windows(batch))
+    written = spark.read.parquet(f"{work}/out")
+    assert same(written.filter("table = 'late'"), lateness.late_output(batch))
+    assert lateness.late_output(batch).count() > 5
+    rejected = {r.seq: r.kind for r in written.filter("table = 'quarantine'").collect()}
+    assert rejected == {200: "null_id", 201: "null_ts", 202: "nan_temperature", 203: "ts_out_of_range"}
