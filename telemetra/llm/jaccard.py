@@ -1,14 +1,19 @@
 """Documents whose sets of word n-grams are similar, and the groups they form.
 
-A join on Jaccard similarity in four steps, none of which drops a pair:
+A join on Jaccard similarity in five steps, none of which drops a pair:
 
 1. One pass over the texts gives each document's set a name (its hash; equal
    sets share it) and its PartEnum signatures.
 2. Signatures are grouped; the sets that share one are candidates. Each set is
    noted under the smallest set that it shares a signature with, its pivot.
-3. The texts of candidates are sent to their pivots, where their sets are made
-   again and compared exactly, large groups in blocks of bounded size.
-4. Links between different sets are joined into components.
+3. Each set's hashes are counted in a fixed number of bins. The smaller counts
+   of two sets add up to at least what they share, so most candidates that are
+   not similar are found without their texts. The others come under the
+   smallest set that they may be linked with.
+4. The texts of those are sent to their pivots, where their sets are made
+   again and compared exactly. Here and in step 3, large groups are compared in
+   blocks of bounded size.
+5. Links between different sets are joined into components.
 """
 
 from __future__ import annotations
@@ -32,12 +37,14 @@ BUCKET_BYTES = 16_000_000
 PACK_BYTES = 16_000_000
 #: Sets that one task compares with each other, about.
 BLOCK_SETS = 1000
+#: Bins that a set's hashes are counted in; a power of two.
+BINS = 128
 
 _PACK = pa.schema([("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                    ("nodes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-                   ("signatures", pa.list_(pa.int32()))])
+                   ("signatures", pa.list_(pa.int32())), ("bins", pa.list_(pa.binary()))])
 _PACK_SQL = ("bucket int, doc_ids array<bigint>, nodes array<bigint>, counts array<int>, "
-             "signatures array<int>")
+             "signatures array<int>, bins array<binary>")
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -57,26 +64,35 @@ def set_name(elements: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
 
 
+def bin_counts(elements: np.ndarray) -> bytes:
+    """How many hashes of a set fall into each bin, as little-endian 32-bit integers."""
+    bins = (elements >> np.uint64(65 - BINS.bit_length())).astype(np.int64)
+    return np.bincount(bins, minlength=BINS).astype("<u4").tobytes()
+
+
 def _packs(buckets: int, size: int, percent: int):
-    """Per batch of texts: a row with the documents' sets, and rows of signatures by bucket."""
-    def rows(ids: list, names: list, counts: list, found: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Per batch of texts: a row with the documents' sets, one with the sets' bins, and rows of
+    signatures by bucket."""
+    def rows(ids: list, names: list, counts: list, found: dict[int, np.ndarray],
+             bins: list[bytes]) -> pa.RecordBatch:
         nodes = np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x in found.values()])
         marks = np.concatenate([*found.values(), np.zeros(0, np.uint64)])
         bucket = ((marks >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         bucket, nodes, marks = bucket[order], nodes[order], marks[order].astype(np.uint32).view(np.int32)
-        out = [{"bucket": -1, "doc_ids": ids, "nodes": names, "counts": counts, "signatures": None}]
+        out = [{"bucket": -1, "doc_ids": ids, "nodes": names, "counts": counts},
+               {"bucket": -2, "nodes": list(found), "bins": bins}]
         edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else []
         for start, stop in zip(edges[:-1], edges[1:], strict=True):
             part = nodes[start:stop]
             runs = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            out.append({"bucket": int(bucket[start]), "doc_ids": None, "nodes": part[runs],
+            out.append({"bucket": int(bucket[start]), "nodes": part[runs],
                         "counts": np.diff(np.r_[runs, len(part)]).astype(np.int32),
                         "signatures": marks[start:stop]})
-        return pa.RecordBatch.from_pylist(out, _PACK)
+        return pa.RecordBatch.from_pylist([dict.fromkeys(_PACK.names) | row for row in out], _PACK)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, names, counts, found, held = [], [], [], {}, 0
+        ids, names, counts, found, bins, held = [], [], [], {}, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 text = text.as_py()
@@ -87,11 +103,12 @@ def _packs(buckets: int, size: int, percent: int):
                 counts.append(len(elements))
                 if name is not None and name not in found:
                     found[name] = signatures(elements, percent)
+                    bins.append(bin_counts(elements))
                 held += len(text or b"")
                 if held >= PACK_BYTES:
-                    yield rows(ids, names, counts, found)
-                    ids, names, counts, found, held = [], [], [], {}, 0
-        yield rows(ids, names, counts, found)
+                    yield rows(ids, names, counts, found, bins)
+                    ids, names, counts, found, bins, held = [], [], [], {}, [], 0
+        yield rows(ids, names, counts, found, bins)
     return pack
 
 
@@ -113,6 +130,38 @@ def _pivots(packs: pa.Table) -> pa.Table:
     return pa.table({"pivot": pivots[new], "node": nodes[new]})
 
 
+def possible_pairs(counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to which, by their hashes' counts in bins (a row per set)."""
+    sizes = counts.sum(axis=1)
+    common = np.empty((len(counts), len(counts)), np.int64)
+    step = max(1, (1 << 22) // max(1, counts.size))
+    for first in range(0, len(counts), step):
+        common[first:first + step] = np.minimum(counts[first:first + step, None], counts[None]).sum(axis=2)
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+
+
+def smallest_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
+    reach = np.arange(len(linked))
+    while len(linked) > 1:
+        least = np.minimum(np.where(linked, reach[None, :], len(linked)).min(axis=1), reach)
+        if (least[least] == reach).all():
+            break
+        reach = least[least]
+    return reach
+
+
+def _possible(percent: int):
+    def group(members: pa.Table) -> pa.Table:
+        """Puts each set of a block under the smallest set that it may be linked with."""
+        nodes, first = np.unique(members["node"].to_numpy(), return_index=True)
+        bins = np.frombuffer(b"".join(members["bins"].to_pylist()), "<u4").reshape(-1, BINS)
+        reach = smallest_reached(possible_pairs(bins[first].astype(np.int32), percent))
+        found = reach != np.arange(len(nodes))
+        return pa.table({"pivot": nodes[reach[found]], "node": nodes[found]})
+    return group
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of the sets are similar to which, as a symmetric matrix of booleans."""
     sizes = np.array([len(x) for x in sets])
@@ -146,19 +195,30 @@ def _linked(percent: int, size: int):
                 if len(elements) and set_name(elements) == node:
                     sets[node] = elements
         nodes = np.array(sorted(sets), np.int64)
-        reach = np.arange(len(nodes))
-        if len(nodes) > 1:
-            similar = similar_pairs([sets[n] for n in nodes.tolist()], percent)
-            while True:
-                least = np.minimum(np.where(similar, reach[None, :], len(nodes)).min(axis=1), reach)
-                if (least[least] == reach).all():
-                    break
-                reach = least[least]
+        reach = smallest_reached(similar_pairs([sets[n] for n in nodes.tolist()], percent)
+                                 if len(nodes) > 1 else np.ones((len(nodes), len(nodes)), bool))
         found = reach != np.arange(len(nodes))
         return pa.table({"a": nodes[found], "b": nodes[reach[found]]})
     return link
 
 
+def _members(under: DataFrame) -> DataFrame:
+    """``pivot, node`` with each pivot among its own sets."""
+    return under.union(under.select("pivot", "pivot").distinct())
+
+
+def _cells(under: DataFrame) -> DataFrame:
+    """``pivot, i, j, node``: every two blocks of a pivot's sets meet; a single block meets itself."""
+    members = _members(under)
+    blocks = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "pivot").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .filter((F.col("blocks") == 1) | (F.col("own") != F.col("other")))
+            .select("pivot", "node", F.least("own", "other").alias("i"),
+                    F.greatest("own", "other").alias("j")))
+
+
 def similar_documents(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -174,26 +234,24 @@ def similar_documents(documents: DataFrame, percent: int = 80, size: int = 5) ->
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packs = staged(texts.mapInArrow(_packs(total // BUCKET_BYTES + 1, size, percent), _PACK_SQL),
                    "signatures")
-    named = packs.filter("bucket < 0").select(F.inline(F.arrays_zip("doc_ids", "nodes", "counts"))).select(
+    named = packs.filter("bucket = -1").select(F.inline(F.arrays_zip("doc_ids", "nodes", "counts"))).select(
         F.col("doc_ids").alias("doc_id"), F.col("nodes").alias("node"),
         F.col("counts").cast("bigint").alias("n_shingles"))
-    under = staged(packs.filter("bucket >= 0").groupBy("bucket")
+    under = staged(packs.filter("bucket >= 0").select("bucket", "nodes", "counts", "signatures").groupBy("bucket")
                    .applyInArrow(_pivots, "pivot bigint, node bigint").distinct(), "candidates")
 
-    # One document stands for each candidate set.
-    nodes = under.select("node").union(under.select("pivot")).distinct()
-    chosen = named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = under.union(under.select("pivot", "pivot").distinct())
-    blocks = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # Every two blocks of a pivot's sets meet in one task; a single block meets itself.
-    cells = (members.join(blocks, "pivot").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .filter((F.col("blocks") == 1) | (F.col("own") != F.col("other")))
-             .select("pivot", "node", F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j")))
+    bins = packs.filter("bucket = -2").select(F.inline(F.arrays_zip("nodes", "bins"))).withColumnRenamed(
+        "nodes", "node").join(_members(under).select("node").distinct(), "node").dropDuplicates(["node"])
+    under = staged(_cells(under).join(bins, "node").groupBy("pivot", "i", "j")
+                   .applyInArrow(_possible(percent), "pivot bigint, node bigint").distinct(), "possible")
+
+    # One document stands for each set.
+    chosen = (named.join(_members(under).select("node").distinct(), "node")
+              .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    # Written first, so that its size is known where it joins the texts.
+    compared = staged(_cells(under).join(chosen, "node"), "compared")
     # Texts travel to their groups, being smaller than their sets of hashes.
-    links = (texts.join(cells.join(chosen, "node"), "doc_id").select("pivot", "i", "j", "node", "text")
+    links = (texts.join(compared, "doc_id").select("pivot", "i", "j", "node", "text")
              .groupBy("pivot", "i", "j").applyInArrow(_linked(percent, size), "a bigint, b bigint"))
     groups = connected_components(links)
 
