@@ -6,7 +6,8 @@ entries another. For each path the length of its text and its punctuation are
 summed and divided by its number of nodes. The two ratios are smoothed along
 the page, multiplied and compared with a threshold. The blocks that pass mark
 the part of the page that holds the article; of this part all blocks are kept,
-short ones too, except for elements that are never article text.
+short ones too, except for elements that are never article text. Elements whose
+names speak of another part are left out too, unless the article lies in them.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ OTHER_PARTS = frozenset(
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager "
     "pagination popup promo promoted promotion related replies respond share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: Words before one of those that tell what an element holds or lacks, not what it is.
+HOLDING = frozenset("no without with has".split())
 
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 #: A block marks the article if its smoothed ratio is at least this share of the largest.
@@ -57,6 +60,11 @@ class Element:
     path: str = ""
     skipped: bool = False
     depth: int = 0
+    #: The nearest element around the text, itself included, that is named like another part.
+    part: Element | None = None
+    #: The nearest inline element, itself included, and the plain ones of its tag open inside it.
+    inline: Element | None = None
+    nested: int = 0
 
 
 @dataclass(eq=False)
@@ -69,16 +77,27 @@ class Block:
 def _marks_other_part(attributes: str) -> bool:
     for match in ATTRIBUTE.finditer(attributes):
         value = next(x for x in match.groups() if x is not None)
-        if OTHER_PARTS & set(re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())):
+        names = re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())
+        if any(name in OTHER_PARTS and before not in HOLDING
+               for before, name in zip(["", *names], names, strict=False)):
             return True
     return False
 
 
+def _open_inline(here: Element, tag: str) -> Element | None:
+    """The innermost open inline element of a tag."""
+    found = here.inline
+    while found and found.tag != tag:
+        found = found.parent.inline
+    return found
+
+
 def parse_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, each with the element it stands in.
 
     Inline elements belong to their block and not to its path, so unclosed
-    ones do no harm. Broken pages are read as far as their tags make sense.
+    ones do no harm; only those named like another part are elements of their
+    own. Broken pages are read as far as their tags make sense.
     """
     root = Element("")
     here, blocks, block = root, [], Block(root)
@@ -90,8 +109,16 @@ def parse_blocks(page: str) -> list[Block]:
             break
         at = token.end()
         closing, tag = token[1], (token[2] or "").lower()
-        if not tag or tag in INLINE and not _marks_other_part(token[3]):
+        if not tag:
             continue
+        marked = not closing and _marks_other_part(token[3])
+        if tag in INLINE and not marked:
+            around = _open_inline(here, tag)
+            if not around:
+                continue
+            if not closing or around.nested:
+                around.nested += -1 if closing else 1
+                continue
         if tag == "br" or tag in VOID:
             block.parts.append(" ")
             continue
@@ -112,10 +139,13 @@ def parse_blocks(page: str) -> list[Block]:
             if here.tag in CLOSES.get(tag, ()):
                 here = here.parent or root
             inside = here.path.split("/")
-            skipped = (here.skipped or tag in BOILERPLATE or _marks_other_part(token[3])
-                       and tag not in ("html", "body", "main", "article")
+            skipped = (here.skipped or tag in BOILERPLATE
                        or tag == "header" and "article" not in inside and "main" not in inside)
-            here = Element(tag, here, f"{here.path}/{tag}", skipped, here.depth + 1)
+            here = Element(tag, here, f"{here.path}/{tag}", skipped, here.depth + 1, here.part, here.inline)
+            if marked and tag not in ("html", "body", "main", "article"):
+                here.part = here
+            if tag in INLINE:
+                here.inline = here
         blocks.append(block)
         block = Block(here)
     blocks.append(block)
@@ -141,6 +171,30 @@ def path_ratios(blocks: list[Block]) -> np.ndarray:
     return fused[0] * fused[1] * np.array([length[p] for p in paths])
 
 
+def _without_other_parts(blocks: list[Block]) -> list[Block]:
+    """Leaves out the parts that are named like another one, except for those around the article.
+
+    Each part is weighed by its own text, so that many comments don't outweigh
+    an article. The outermost one whose best ratio passes the threshold holds it.
+    """
+    parts = defaultdict(list)
+    for x in blocks:
+        parts[x.element.part].append(x)
+    if parts.keys() <= {None}:
+        return blocks
+    best = {part: path_ratios(held).max() for part, held in parts.items()}
+
+    def around(part: Element | None) -> list[Element | None]:
+        found = [part]
+        while found[-1]:
+            found.append(found[-1].parent.part)
+        return found
+
+    passing = [around(part) for part, ratio in best.items() if ratio >= THRESHOLD * max(best.values())]
+    kept = min(passing, key=lambda found: (len(found), -best[found[0]]))
+    return [x for x in blocks if x.element.part in kept]
+
+
 def _article(blocks: list[Block]) -> Element:
     """The part of the page that holds the blocks which pass the threshold."""
     ratios = path_ratios(blocks)
@@ -164,7 +218,7 @@ def _article(blocks: list[Block]) -> Element:
 
 def main_text(page: str | None) -> str:
     """The article's text: blocks joined by spaces; empty for null or a page without text."""
-    blocks = parse_blocks(page or "")
+    blocks = _without_other_parts(parse_blocks(page or ""))
     if not blocks:
         return ""
     article = _article(blocks)
