@@ -28,6 +28,8 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_LOG_RATIO = 12.0
 #: Weight of a character's own chance against what follows the one before it.
 PAIR_PRIOR = 5.0
+#: Share of a character's own chance that is the same for all characters.
+EVEN_SHARE = 0.01
 #: Documents that labelled samples are drawn from, about.
 SAMPLE_DOCUMENTS = 5_000
 
@@ -61,19 +63,45 @@ def known_secrets(text: Column) -> Column:
         "array<struct<start:int,kind:int,end:int,value:string>>"))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with a space for each character inside ``spans``, which are ordered by start."""
+    return F.aggregate(
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda acc, s: F.struct(
+            F.greatest(acc["at"], s["end"]).alias("at"),
+            F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
+                     F.repeat(F.lit(" "), s["end"] - F.greatest(acc["at"], s["start"]))).alias("out")),
+        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+
+
+def _remains(candidate: Column, known: Column) -> Column:
+    """The pieces of a match that lie outside known secrets, as matches of their own."""
+    start, end = candidate["start"], candidate["end"]
+    inside = F.transform(
+        F.filter(known, lambda k: (k["start"] < end) & (start < k["end"])),
+        lambda k: F.struct((F.greatest(k["start"], start) - start).alias("start"),
+                           (F.least(k["end"], end) - start).alias("end")))
+    pieces = bound(_blanked(candidate["value"], inside), lambda rest: _matches(rest, r"[^\x20]+", "random"))
+    return F.when(F.exists(known, lambda k: (k["start"] < end) & (start < k["end"])), F.transform(
+        pieces, lambda x: F.struct((x["start"] + start).alias("start"), x["kind"].alias("kind"),
+                                   (x["end"] + start).alias("end"), x["value"].alias("value")))
+    ).otherwise(F.array(candidate))
+
+
 def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``value, is_random`` from about ``max_documents`` documents, picked by a hash of their ids.
 
-    Values of known secrets are the random strings. The ordinary ones are the
-    words of the same texts that have no digit.
+    Values of known secrets are the random strings. The ordinary ones are all
+    words of the same texts outside those secrets, numbers and dates included.
     """
     share = min(1.0, max_documents / max(1, documents.count()))
     picked = documents.filter(
         F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    secret = F.transform(known_secrets(F.col("text")), lambda x: F.struct(
+    picked = picked.select("text", known_secrets(F.col("text")).alias("known"))
+    secret = F.transform("known", lambda x: F.struct(
         F.when(x["kind"] == 0, F.regexp_extract(x["value"], ASSIGNMENT, 2))
         .otherwise(x["value"]).alias("value"), F.lit(True).alias("is_random")))
-    ordinary = F.transform(F.filter(words(F.col("text")), lambda w: ~F.rlike(w, F.lit("[0-9]"))),
+    ordinary = F.transform(words(_blanked(F.col("text"), F.col("known"))),
                            lambda w: F.struct(w.alias("value"), F.lit(False).alias("is_random")))
     return picked.select(F.inline(F.concat(secret, ordinary)))
 
@@ -87,8 +115,9 @@ def log_ratios(samples: DataFrame) -> DataFrame:
 
     A pair's chance is that of its second character after its first, in random
     strings over ordinary ones. Few pairs are seen often, so a chance leans on
-    that of the second character alone. The table has 128 x 128 entries
-    whatever the number of samples.
+    that of the second character alone, and that on an even chance: a character
+    that neither kind has tells nothing, however many samples each has. The
+    table has 128 x 128 entries whatever the number of samples.
     """
     codes = samples.filter(F.length("value") > 1).select("is_random", _codes(F.col("value")).alias("c"))
     pairs = codes.select("is_random", F.explode(F.zip_with(
@@ -101,8 +130,8 @@ def log_ratios(samples: DataFrame) -> DataFrame:
 
     def chance(kind: str) -> Column:
         seen = F.col(kind)
-        alone = ((F.sum(seen).over(Window.partitionBy(second)) + 0.5)
-                 / (F.sum(seen).over(Window.partitionBy()) + 64))
+        alone = ((1 - EVEN_SHARE) * F.sum(seen).over(Window.partitionBy(second))
+                 / F.greatest(F.sum(seen).over(Window.partitionBy()), F.lit(1)) + EVEN_SHARE / 128)
         return (seen + PAIR_PRIOR * alone) / (F.sum(seen).over(Window.partitionBy(first)) + PAIR_PRIOR)
 
     ratio = F.log(chance("random")) - F.log(chance("ordinary"))
@@ -125,18 +154,17 @@ def find_secrets(documents: DataFrame, samples: DataFrame,
     """Adds ``secrets``: ``array<struct<kind, start, end>>``, ordered by start, then kind.
 
     Positions are code points, ends exclusive. Known shapes are all kept;
-    random strings are added where they overlap none of them. ``samples`` has
-    ``value, is_random``; without any, no string counts as random. Null and
-    empty texts have no secrets.
+    what other long strings hold outside of them is added where it looks
+    random. ``samples`` has ``value, is_random``; without any, no string counts
+    as random. Null and empty texts have no secrets.
     """
     text = F.col("text")
     # One row with a table of fixed size.
     scored = documents.crossJoin(F.broadcast(log_ratios(samples).withColumnRenamed("ratios", "_ratios")))
 
     def random_strings(known: Column) -> Column:
-        return F.filter(_matches(text, CANDIDATE, "random"), lambda x: ~F.exists(
-            known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-            & (log_ratio(x["value"], F.col("_ratios")) >= min_log_ratio))
+        pieces = F.flatten(F.transform(_matches(text, CANDIDATE, "random"), lambda x: _remains(x, known)))
+        return F.filter(pieces, lambda x: log_ratio(x["value"], F.col("_ratios")) >= min_log_ratio)
 
     found = bound(known_secrets(text), lambda known: F.array_sort(F.concat(
         known, F.coalesce(random_strings(known), F.slice(known, 1, 0)))))
