@@ -26,12 +26,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group of near copies.
 
-    Near copies share at least 80% of their five-word windows. Rows that
-    repeat a document's id count as copies of it.
+    Near copies share at least 80% of their five-word windows. Ids may be null
+    or repeated: rows are told apart by a hash of all their columns, and only
+    equal rows count as one.
     """
-    groups = jaccard.similar_documents(docs)
-    kept = groups.filter("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    # Nulls leave a hash as it is, so where they stand is hashed too.
+    row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    rows = docs.withColumn("_row", row)
+    groups = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (groups.join(rows.select("_row", "doc_id").distinct(), "_row")
+            .groupBy("component_id").agg(first["_row"].alias("_row")).select("_row"))
+    return rows.join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

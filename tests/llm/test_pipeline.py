@@ -18,3 +18,13 @@ def test_stages_keep_the_columns_and_their_decisions(spark):
             assert docs.filter("text rlike 'token = \"[0-9a-f]{40}'").count() == 0
     assert counts[0] > counts[1] > counts[2] == counts[3] and counts[4] == counts[5]
     assert docs.filter("n_tokens is null").count() == 0
+
+
+def test_near_copies_with_null_and_repeated_ids(spark):
+    # Made-up texts: each letter stands for a text of its own.
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (2, text("c") + " more"), (2, text("d")),
+            (2, text("d")), (3, text("e")), (3, text("f")), (4, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(got) == 8 and set(got) == set(rows) - {(2, text("c") + " more")}
