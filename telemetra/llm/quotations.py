@@ -2,8 +2,9 @@
 
 Mail and chat clients quote earlier messages on lines that start with ``>``,
 once per level. A message is cut into runs of lines of one level; each quoted
-run is normalised and hashed, and joined to the unquoted runs of all messages
-of the same conversation. The latest earlier message with that passage is the
+run is normalised and hashed, as a whole and line by line, and joined to the
+unquoted runs, paragraphs and lines of all messages of the same conversation.
+The latest earlier message that holds the whole run or all of its lines is the
 one replied to, so conversations can be ordered by replies and trained on
 without the quotes.
 """
@@ -41,13 +42,23 @@ def _runs(text: Column) -> Column:
                         lambda y: y["line"]).alias("lines"))))[0]
 
 
+def _hashes(passages: Column) -> Column:
+    """A hash of each passage, given as an array of its lines."""
+    return F.transform(passages, lambda lines: F.xxhash64(_normalised(lines)))
+
+
+def _single(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.array(line))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """One row per message: its own text, and the message it replies to.
 
     ``messages`` has ``conv_id, turn, role, text``; other columns are ignored.
     Returns ``conv_id, turn, role, text`` without quoted lines, ``reply_to``
     (the turn that its outermost quote comes from: the latest earlier turn
-    with that passage; null if it quotes nothing known), ``n_quotes`` (quoted
+    with that passage or, in any place, with each of its lines; null if it
+    quotes nothing known), ``n_quotes`` (quoted
     passages at any level) and ``n_linked`` (those found in earlier turns). A
     message without quotes keeps its text unchanged; null texts stay null.
     Messages with a null ``conv_id`` or ``turn`` are kept and linked to nothing.
@@ -56,17 +67,27 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     runs = messages.select("conv_id", "turn", "role", "text").withColumn("_runs", _runs(F.col("text")))
     runs = runs.withColumn("_quotes", F.filter("_runs", lambda r: r["level"] > 0))
     own = F.filter("_runs", lambda r: r["level"] == 0)
-    # Quoting starts and ends at lines, so a passage may be the whole of a message or one run of it.
+    # A quote may be a run, a paragraph (its lines broken anew) or any lines of a message.
+    own_lines = F.flatten(F.transform(own, lambda r: r["lines"]))
+    paragraphs = F.split(F.regexp_replace("text", "(?m)" + QUOTE_MARKS + ".*", ""), r"\n\s*\n")
     written = (runs.filter(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
-               .select("conv_id", F.col("turn").alias("_source"), F.explode(own).alias("r"))
-               .select("conv_id", "_source", F.xxhash64(_normalised(F.col("r.lines"))).alias("_passage"))
+               .select("conv_id", F.col("turn").alias("_source"), F.array_distinct(_hashes(F.concat(
+                   F.transform(own, lambda r: r["lines"]), _single(paragraphs), _single(own_lines)))).alias("_held"))
                .distinct())
+    # The longest line is looked up first, since few messages share it; then the others are.
+    longest_first = F.transform(F.array_sort(F.transform("r.lines", lambda line: F.struct(
+        (-F.length(line)).alias("n"), line.alias("line")))), lambda x: x["line"])
     quoted = (runs.filter(F.size("_quotes") > 0)
               .select("conv_id", "turn", F.explode("_quotes").alias("r"))
               .select("conv_id", "turn", F.col("r.level").alias("_level"),
-                      F.xxhash64(_normalised(F.col("r.lines"))).alias("_passage")).distinct())
-    links = (quoted.join(written, ["conv_id", "_passage"])
+                      F.xxhash64(_normalised(F.col("r.lines"))).alias("_passage"),
+                      _hashes(_single(longest_first)).alias("_lines"))
+              .withColumn("_parts", F.explode(F.array(F.array("_passage"), F.array_distinct("_lines"))))
+              .drop("_lines").withColumn("_key", F.get("_parts", F.lit(0))).distinct())
+    links = (quoted.join(written.select("conv_id", "_source", F.explode("_held").alias("_key")), ["conv_id", "_key"])
              .filter(F.col("_source") < F.col("turn"))
+             .join(written, ["conv_id", "_source"])
+             .filter(F.size(F.array_except("_parts", "_held")) == 0)
              .groupBy("conv_id", "turn", "_level", "_passage").agg(F.max("_source").alias("_source"))
              .groupBy("conv_id", "turn").agg(
                  F.max(F.when(F.col("_level") == 1, F.col("_source"))).alias("reply_to"),
