@@ -27,8 +27,6 @@ CUTOFFS = (4.0, 2.0, 1.0, 0.5, 0.25)
 #: Good documents of a stratum that may be rejected, and the chance that any stratum exceeds it.
 MAX_FALSE_REJECTION = 0.05
 ERROR_PROBABILITY = 0.05
-#: Labelled documents that the cutoffs are tested on, about; more add little certainty.
-MAX_LABELLED = 20_000
 
 #: Shares at which each kind of junk becomes suspect.
 SUSPECT_SYMBOLS = 0.05
@@ -123,29 +121,24 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALS
         F.max(F.when(qualifies, F.struct(gain.alias("gain"), "cutoff")))["cutoff"].alias("cutoff"))
 
 
-def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
-          max_labelled: int = MAX_LABELLED) -> DataFrame:
+def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """Adds the measures of every document and ``kept``.
 
     ``documents`` has ``doc_id, text`` and the stratum column, ``labels`` has
-    ``doc_id, quality`` (1 good, 0 bad). About ``max_labelled`` labels, picked
-    by a hash of their ids, test the cutoffs; every document is judged, in one
-    pass without a shuffle. Documents with a null stratum form one of their
-    own. Repeated documents are judged alike. Without labels, only the base
-    rules reject.
+    ``doc_id, quality`` (1 good, 0 bad). All labelled documents test the
+    cutoffs, so a stratum's cutoff doesn't depend on the size of the others.
+    Documents with a null stratum form one of their own. Repeated documents
+    are judged alike. Without labels, only the base rules reject.
     """
-    known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-    share = min(1.0, max_labelled / max(1, known.count()))
-    picked = F.pmod(F.xxhash64("doc_id", F.lit("cutoffs")), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = known.filter(picked).select("doc_id", (F.col("quality") == 1).alias("good"))
-    texts = documents.select("doc_id", "text", F.col(stratum).alias("stratum"))
-    # The sample's size is bounded by ``max_labelled``, and so are the strata found in it.
-    # Written first: a filter on the measures would otherwise be applied to all texts before the join.
-    labelled = staged(with_measures(texts.join(F.broadcast(sample), "doc_id")).select(
-        "stratum", "severity", "good", "base_failed"), "labelled").filter(~F.col("base_failed"))
-    cutoffs = certified_cutoffs(labelled).select(F.col("stratum").alias("_stratum"),
-                                                 F.col("cutoff").alias("_cutoff"))
-    judged = with_measures(documents).join(
-        F.broadcast(cutoffs), F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    known = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", (F.col("quality") == 1).alias("good"))
+    # Measured once, for the cutoffs and for the judgement.
+    measured = staged(with_measures(documents), "measured")
+    labelled = measured.filter(~F.col("base_failed")).select(
+        "doc_id", F.col(stratum).alias("stratum"), "severity").join(known, "doc_id")
+    # Written first, so that its size is known where it joins the texts.
+    cutoffs = staged(certified_cutoffs(labelled).select(
+        F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff")), "cutoffs")
+    judged = measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     kept = ~F.col("base_failed") & ~F.coalesce(F.col("severity") > F.col("_cutoff"), F.lit(False))
     return judged.withColumn("kept", kept).drop("_stratum", "_cutoff")
