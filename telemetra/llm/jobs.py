@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import (bpe, jaccard, main_text, mixing, ngram_model, quality, secrets, topk,
-                           warc)
+from telemetra.llm import (bpe, convnet, jaccard, main_text, mixing, ngram_model, quality, repair, secrets,
+                           topk, warc)
+from telemetra.llm.periodic_runs import find_runs
 from telemetra.llm.staging import staged
 from telemetra.llm.text_measures import word_count
 from telemetra.session import new_output_dir
@@ -23,6 +24,8 @@ TOKENIZER = "word_bpe_49k.json"
 SIMILARITY, WINDOW = 85, 4
 #: Weights given to sources in turn, the mix's size against the input's, and the most repetitions.
 WEIGHTS, MIX_SHARE, MAX_EPOCHS = (3.0, 1.0, 2.0), 1.5, 2.0
+#: Score from which the network's texts count as good.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +105,41 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text."""
     return main_text.extract_main_text(_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def _longest(runs: Column) -> Column:
+    """Of a text's runs the longest; of equally long ones the first, then that of the smallest period."""
+    return F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("_start"), (-r["period"]).alias("_period"))))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the longest of them, and checksums of all and of the text without repeats."""
+    found = documents.select("doc_id", find_runs(F.col("text")).alias("_found")).select("doc_id", "_found.*")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    longest = found.withColumn("_longest", _longest(F.col("runs")))
+    start, length, period = -F.col("_longest._start"), F.col("_longest.length"), -F.col("_longest._period")
+    return longest.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.expr("1000 * _longest.length div -_longest._period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality as a network sees it that learned from four fifths of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    net = convnet.train_on_sample(documents, _table(spark, data_dir, "labels").filter(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), convnet.quality_score(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def conversation_audits(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each of ``conversations``, also of those without messages."""
+    found = repair.audits(repair.repair_conversations(messages))
+    empty = {"audit": "", "repaired_sha256": repair.EMPTY_SHA256}
+    every = conversations.select("conv_id").distinct().withColumnRenamed("conv_id", "_conversation")
+    joined = every.join(found, F.col("_conversation").eqNullSafe(F.col("conv_id")), "left")
+    return joined.select(F.col("_conversation").alias("conv_id"), *[
+        F.coalesce(F.col(c), F.lit(empty.get(c, 0))).alias(c) for c in found.columns[1:]])
