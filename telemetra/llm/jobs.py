@@ -115,9 +115,8 @@ def _longest(runs: Column) -> Column:
 
 def repetition_report(documents: DataFrame) -> DataFrame:
     """Per document: its periodic runs, the longest of them, and checksums of all and of the text without repeats."""
-    found = documents.select("doc_id", find_runs(F.col("text")).alias("_found")).select("doc_id", "_found.*")
     listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
-    longest = found.withColumn("_longest", _longest(F.col("runs")))
+    longest = find_runs(documents).withColumn("_longest", _longest(F.col("runs")))
     start, length, period = -F.col("_longest._start"), F.col("_longest.length"), -F.col("_longest._period")
     return longest.select(
         "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),

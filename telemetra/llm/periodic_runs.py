@@ -20,9 +20,11 @@ Texts are handled one at a time and whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.words import mixed
@@ -30,7 +32,6 @@ from telemetra.llm.words import mixed
 #: Words that the shortest run has.
 SHORTEST = 12
 
-_RESULT = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
 
@@ -123,26 +124,31 @@ def without_repeats(words: list[bytes], runs: list[tuple[int, int, int]]) -> lis
     return [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
 
 
-def _analysed(texts: pa.Array) -> pa.Array:
-    runs, collapsed = [], []
-    for text in texts:
-        words = (text.as_py() or b"").split()
-        numbers: dict[bytes, int] = {}
-        ids = np.fromiter([numbers.setdefault(w, len(numbers)) for w in words], np.int64, len(words))
-        found = periodic_runs(ids)
-        runs.append([dict(zip(("start", "length", "period"), run, strict=True)) for run in found])
-        collapsed.append(b" ".join(without_repeats(words, found)))
-    return pa.StructArray.from_arrays(
-        [pa.array(runs, pa.list_(_RUN)), pa.array(collapsed, pa.binary()).cast(pa.string())], ["runs", "collapsed"])
+def _analysed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for documents in batches:
+        runs, collapsed = [], []
+        for text in documents.column(1):
+            words = (text.as_py() or b"").split()
+            numbers: dict[bytes, int] = {}
+            ids = np.fromiter([numbers.setdefault(w, len(numbers)) for w in words], np.int64, len(words))
+            found = periodic_runs(ids)
+            runs.append([dict(zip(("start", "length", "period"), run, strict=True)) for run in found])
+            collapsed.append(b" ".join(without_repeats(words, found)))
+        yield pa.RecordBatch.from_arrays(
+            [documents.column(0), pa.array(runs, pa.list_(_RUN)), pa.array(collapsed, pa.binary()).cast(pa.string())],
+            ["doc_id", "runs", "collapsed"])
 
 
-def find_runs(text: Column) -> Column:
-    """A struct of a text's periodic ``runs`` and its ``collapsed`` text.
+def find_runs(documents: DataFrame) -> DataFrame:
+    """``doc_id``, the periodic ``runs`` of each text, and the text ``collapsed`` to a single period of each.
 
     ``runs`` lists ``start`` (number of the first word, from 0), ``length`` and
-    ``period``, in words, by start and period. ``collapsed`` keeps one period
-    of each run and joins all remaining words by one space. Words are cut at
-    ASCII white space and compared as written. Null, empty and blank texts have
-    no runs and collapse to an empty text.
+    ``period``, in words, by start and period. ``collapsed`` joins the words
+    that remain by one space. Words are cut at ASCII white space and compared
+    as written. Null, empty and blank texts have no runs and collapse to an
+    empty text. Repeated rows are repeated; columns other than ``doc_id`` and
+    ``text`` are ignored.
     """
-    return F.arrow_udf(_analysed, _RESULT)(text.cast("binary"))
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(_analysed, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, "
+                                       "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string")

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from telemetra.llm.jobs import repetition_report
 from telemetra.llm.periodic_runs import find_runs, periodic_runs, without_repeats
@@ -57,7 +56,7 @@ def test_odd_texts_and_extra_columns(spark):
     rows = [(1, None, "p"), (2, "", "q"), (3, " \n\t", None), (4, "é " * 11, "r"), (5, "é\x0b" * 12, "r"),
             (6, f"Now then {loop}end", "s"), (6, f"Now then {loop}end", "s")]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, runs string")
-    found = {r.doc_id: r.found for r in documents.withColumn("found", find_runs(F.col("text"))).collect()}
+    found = {r.doc_id: r for r in find_runs(documents).collect()}
     assert [found[i].runs for i in (1, 2, 3, 4)] == [[]] * 4
     assert [found[i].collapsed for i in (1, 2, 3)] == [""] * 3
     assert [tuple(r) for r in found[5].runs] == [(0, 12, 1)] and found[5].collapsed == "é"
