@@ -6,10 +6,11 @@ A join on Jaccard similarity in five steps, none of which drops a pair:
    sets share it) and its PartEnum signatures.
 2. Signatures are grouped; the sets that share one are candidates. Each set is
    noted under the smallest set that it shares a signature with, its pivot.
-3. Each set's hashes are counted in a fixed number of bins. The smaller counts
-   of two sets add up to at least what they share, so most candidates that are
-   not similar are found without their texts. The others come under the
-   smallest set that they may be linked with.
+3. Each set has a map of bits, about four or more for each element, of which
+   every element sets one. A bit that only one of two sets has stands for an
+   element that the other lacks. This bounds what they share, so nearly all
+   candidates that are not similar are found without their texts. The others
+   come under the smallest set that they may be linked with.
 4. The texts of those are sent to their pivots, where their sets are made
    again and compared exactly. Here and in step 3, large groups are compared in
    blocks of bounded size.
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
 from telemetra.llm.partenum import signatures
-from telemetra.llm.staging import staged
-from telemetra.llm.words import word_hashes
+from telemetra.llm.staging import StagedParts, free_shuffles, staged
+from telemetra.llm.words import mixed, word_hashes
 
 #: Bytes of text whose signatures one task groups, about.
 BUCKET_BYTES = 16_000_000
@@ -37,14 +38,17 @@ BUCKET_BYTES = 16_000_000
 PACK_BYTES = 16_000_000
 #: Sets that one task compares with each other, about.
 BLOCK_SETS = 1000
-#: Bins that a set's hashes are counted in; a power of two.
-BINS = 128
+#: Bits of the smallest and the largest map of a set's elements; powers of two.
+LEAST_BITS, MOST_BITS = 1 << 8, 1 << 16
 
-_PACK = pa.schema([("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                   ("nodes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-                   ("signatures", pa.list_(pa.int32())), ("bins", pa.list_(pa.binary()))])
-_PACK_SQL = ("bucket int, doc_ids array<bigint>, nodes array<bigint>, counts array<int>, "
-             "signatures array<int>, bins array<binary>")
+#: Parts of what the pass over the texts finds.
+NAMES, MAPS, SIGNATURES = range(3)
+_PACK = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                   ("rows", pa.list_(pa.int64())), ("nodes", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
+                   ("signatures", pa.list_(pa.int32())), ("maps", pa.list_(pa.binary()))])
+_PACK_SQL = ("part int, bucket int, doc_ids array<bigint>, rows array<bigint>, nodes array<bigint>, "
+             "counts array<int>, signatures array<int>, maps array<binary>")
+_UNDER = pa.schema([("pivot", pa.int64()), ("node", pa.int64())])
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -64,51 +68,58 @@ def set_name(elements: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(elements.tobytes())).astype(np.int64))
 
 
-def bin_counts(elements: np.ndarray) -> bytes:
-    """How many hashes of a set fall into each bin, as little-endian 32-bit integers."""
-    bins = (elements >> np.uint64(65 - BINS.bit_length())).astype(np.int64)
-    return np.bincount(bins, minlength=BINS).astype("<u4").tobytes()
+def bit_map(elements: np.ndarray) -> bytes:
+    """A map with a bit set for each element of a set, at the place that its leading bits give.
+
+    So a map's neighbouring bits joined in pairs are the same set's map of half the size.
+    """
+    size = min(MOST_BITS, max(LEAST_BITS, 4 << (len(elements) - 1).bit_length()))
+    bits = np.zeros(size, bool)
+    bits[(mixed(elements) >> np.uint64(65 - size.bit_length())).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
 
 
 def _packs(buckets: int, size: int, percent: int):
-    """Per batch of texts: a row with the documents' sets, one with the sets' bins, and rows of
+    """Per batch of texts: a row with the documents' sets, one with the sets' maps, and rows of
     signatures by bucket."""
-    def rows(ids: list, names: list, counts: list, found: dict[int, np.ndarray],
-             bins: list[bytes]) -> pa.RecordBatch:
+    def rows(ids: list, keys: list, names: list, counts: list, found: dict[int, np.ndarray],
+             sizes: list[int], maps: list[bytes]) -> pa.RecordBatch:
         nodes = np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x in found.values()])
         marks = np.concatenate([*found.values(), np.zeros(0, np.uint64)])
         bucket = ((marks >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         bucket, nodes, marks = bucket[order], nodes[order], marks[order].astype(np.uint32).view(np.int32)
-        out = [{"bucket": -1, "doc_ids": ids, "nodes": names, "counts": counts},
-               {"bucket": -2, "nodes": list(found), "bins": bins}]
+        out = [{"part": NAMES, "doc_ids": ids, "rows": keys, "nodes": names, "counts": counts},
+               {"part": MAPS, "nodes": list(found), "counts": sizes, "maps": maps}]
         edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else []
         for start, stop in zip(edges[:-1], edges[1:], strict=True):
             part = nodes[start:stop]
             runs = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            out.append({"bucket": int(bucket[start]), "nodes": part[runs],
+            out.append({"part": SIGNATURES, "bucket": int(bucket[start]), "nodes": part[runs],
                         "counts": np.diff(np.r_[runs, len(part)]).astype(np.int32),
                         "signatures": marks[start:stop]})
         return pa.RecordBatch.from_pylist([dict.fromkeys(_PACK.names) | row for row in out], _PACK)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, names, counts, found, bins, held = [], [], [], {}, [], 0
+        ids, keys, names, counts, found, sizes, maps, held = [], [], [], [], {}, [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            for doc_id, key, text in zip(*batch.columns, strict=True):
                 text = text.as_py()
                 elements = shingle_set(text, size)
                 name = set_name(elements) if len(elements) else None
                 ids.append(doc_id.as_py())
+                keys.append(key.as_py())
                 names.append(name)
                 counts.append(len(elements))
                 if name is not None and name not in found:
                     found[name] = signatures(elements, percent)
-                    bins.append(bin_counts(elements))
+                    sizes.append(len(elements))
+                    maps.append(bit_map(elements))
                 held += len(text or b"")
                 if held >= PACK_BYTES:
-                    yield rows(ids, names, counts, found, bins)
-                    ids, names, counts, found, bins, held = [], [], [], {}, [], 0
-        yield rows(ids, names, counts, found, bins)
+                    yield rows(ids, keys, names, counts, found, sizes, maps)
+                    ids, keys, names, counts, found, sizes, maps, held = [], [], [], [], {}, [], [], 0
+        yield rows(ids, keys, names, counts, found, sizes, maps)
     return pack
 
 
@@ -130,14 +141,41 @@ def _pivots(packs: pa.Table) -> pa.Table:
     return pa.table({"pivot": pivots[new], "node": nodes[new]})
 
 
-def possible_pairs(counts: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may be similar to which, by their hashes' counts in bins (a row per set)."""
-    sizes = counts.sum(axis=1)
-    common = np.empty((len(counts), len(counts)), np.int64)
-    step = max(1, (1 << 22) // max(1, counts.size))
-    for first in range(0, len(counts), step):
-        common[first:first + step] = np.minimum(counts[first:first + step, None], counts[None]).sum(axis=2)
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+def joined_map(bits: bytes, length: int) -> np.ndarray:
+    """A set's map of ``length`` bytes, made from one that is at least as long; a byte for each bit."""
+    return np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(8 * length, -1).max(axis=1)
+
+
+def possible_pairs(sizes: np.ndarray, maps: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to which, by their sizes and maps, as a symmetric matrix.
+
+    Bits of a set that another does not have stand for as many elements at least.
+    """
+    lengths = np.array([len(m) for m in maps])
+    possible = np.zeros((len(maps), len(maps)), bool)
+    for length in np.unique(lengths):
+        # Sets with a map of this length, and all with larger ones, which are joined down to it.
+        chosen = np.flatnonzero(lengths >= length)
+        bits = np.stack([joined_map(maps[i], length) for i in chosen])
+        common = np.zeros((len(chosen), len(chosen)), np.float32)
+        for first in range(0, bits.shape[1], 4096):
+            part = bits[:, first:first + 4096].astype(np.float32)
+            common += part @ part.T
+        size = sizes[chosen]
+        most = size[:, None] - bits.sum(axis=1, dtype=np.int64)[:, None] + common.astype(np.int64)
+        most = np.minimum(most, most.T)
+        found = 100 * most >= percent * (size[:, None] + size[None, :] - most)
+        here = lengths[chosen] == length
+        possible[np.ix_(chosen, chosen)] |= found & (here[:, None] | here[None, :])
+    return possible
+
+
+def may_be_similar(sizes: list[int], maps: list[bytes], percent: int) -> bool:
+    """:func:`possible_pairs` for two sets, by far the most frequent case."""
+    length = min(map(len, maps))
+    a, b = (int.from_bytes(m if len(m) == length else np.packbits(joined_map(m, length)).tobytes()) for m in maps)
+    most = min(sizes[0] - (a & ~b).bit_count(), sizes[1] - (b & ~a).bit_count())
+    return 100 * most >= percent * (sum(sizes) - most)
 
 
 def smallest_reached(linked: np.ndarray) -> np.ndarray:
@@ -154,9 +192,14 @@ def smallest_reached(linked: np.ndarray) -> np.ndarray:
 def _possible(percent: int):
     def group(members: pa.Table) -> pa.Table:
         """Puts each set of a block under the smallest set that it may be linked with."""
+        if len(members) == 2:
+            nodes, sizes, maps = (members[c].to_pylist() for c in ("node", "counts", "maps"))
+            found = nodes[0] != nodes[1] and may_be_similar(sizes, maps, percent)
+            return pa.table({"pivot": [min(nodes)] * found, "node": [max(nodes)] * found}, _UNDER)
         nodes, first = np.unique(members["node"].to_numpy(), return_index=True)
-        bins = np.frombuffer(b"".join(members["bins"].to_pylist()), "<u4").reshape(-1, BINS)
-        reach = smallest_reached(possible_pairs(bins[first].astype(np.int32), percent))
+        own = members.take(first)
+        reach = smallest_reached(possible_pairs(
+            own["counts"].to_numpy().astype(np.int64), own["maps"].to_pylist(), percent))
         found = reach != np.arange(len(nodes))
         return pa.table({"pivot": nodes[reach[found]], "node": nodes[found]})
     return group
@@ -191,7 +234,7 @@ def _linked(percent: int, size: int):
         for node, text in zip(members["node"].to_pylist(), members["text"], strict=True):
             if node not in sets:
                 elements = shingle_set(text.as_py(), size)
-                # Where ids repeat, a text may be another than the one that was named.
+                # Should rows' hashes ever be equal, a text may be another than the one that was named.
                 if len(elements) and set_name(elements) == node:
                     sets[node] = elements
         nodes = np.array(sorted(sets), np.int64)
@@ -230,30 +273,35 @@ def similar_documents(documents: DataFrame, percent: int = 80, size: int = 5) ->
     are linked with nothing. ``documents`` has ``doc_id`` (integer) and
     ``text``; other columns are ignored. Repeated rows are repeated.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+    text = F.col("text").cast("binary")
+    # Ids may be null or repeated, so rows are found again by a hash.
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packs = staged(texts.mapInArrow(_packs(total // BUCKET_BYTES + 1, size, percent), _PACK_SQL),
-                   "signatures")
-    named = packs.filter("bucket = -1").select(F.inline(F.arrays_zip("doc_ids", "nodes", "counts"))).select(
-        F.col("doc_ids").alias("doc_id"), F.col("nodes").alias("node"),
+    packs = StagedParts(texts.mapInArrow(_packs(total // BUCKET_BYTES + 1, size, percent), _PACK_SQL),
+                        "signatures", "part")
+    named = packs.part(NAMES).select(F.inline(F.arrays_zip("doc_ids", "rows", "nodes", "counts"))).select(
+        F.col("doc_ids").alias("doc_id"), F.col("rows").alias("row"), F.col("nodes").alias("node"),
         F.col("counts").cast("bigint").alias("n_shingles"))
-    under = staged(packs.filter("bucket >= 0").select("bucket", "nodes", "counts", "signatures").groupBy("bucket")
+    under = staged(packs.part(SIGNATURES).select("bucket", "nodes", "counts", "signatures").groupBy("bucket")
                    .applyInArrow(_pivots, "pivot bigint, node bigint").distinct(), "candidates")
+    packs.drop(SIGNATURES)
 
-    bins = packs.filter("bucket = -2").select(F.inline(F.arrays_zip("nodes", "bins"))).withColumnRenamed(
+    maps = packs.part(MAPS).select(F.inline(F.arrays_zip("nodes", "counts", "maps"))).withColumnRenamed(
         "nodes", "node").join(_members(under).select("node").distinct(), "node").dropDuplicates(["node"])
-    under = staged(_cells(under).join(bins, "node").groupBy("pivot", "i", "j")
+    under = staged(_cells(under).join(maps, "node").groupBy("pivot", "i", "j")
                    .applyInArrow(_possible(percent), "pivot bigint, node bigint").distinct(), "possible")
 
     # One document stands for each set.
     chosen = (named.join(_members(under).select("node").distinct(), "node")
-              .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+              .groupBy("node").agg(F.min("row").alias("row")))
     # Written first, so that its size is known where it joins the texts.
     compared = staged(_cells(under).join(chosen, "node"), "compared")
     # Texts travel to their groups, being smaller than their sets of hashes.
-    links = (texts.join(compared, "doc_id").select("pivot", "i", "j", "node", "text")
+    # What is compared grows with the corpus, so both sides are dealt out by row, at any size.
+    links = (texts.join(compared.hint("shuffle_hash"), "row").select("pivot", "i", "j", "node", "text")
              .groupBy("pivot", "i", "j").applyInArrow(_linked(percent, size), "a bigint, b bigint"))
     groups = connected_components(links)
+    free_shuffles(documents.sparkSession)
 
     placed = named.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
