@@ -90,15 +90,10 @@ def mix(documents: DataFrame, weights: tuple[float, ...], share: float, max_epoc
 def repeated(mixed: DataFrame) -> DataFrame:
     """The documents as the mix takes them: a row for each repetition.
 
-    ``mixed`` has ``text, size, taken`` as :func:`mix` gives them. A repetition
-    in part holds the text's first words, white space between them unchanged.
-    Documents of which nothing is taken go.
+    ``mixed`` has ``size, taken`` as :func:`mix` gives them. Texts stay whole: a
+    repetition of which the mix takes at least half is a row, any other isn't.
+    So the document in which a source's target is met is taken or left,
+    whichever comes nearer to the target.
     """
-    size, taken = F.greatest("size", F.lit(1)), F.col("taken")
-    copies = F.ceil(taken / size).cast("int")
-    rest = (taken % size).cast("int")
-    rows = mixed.filter(taken > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    start = F.array_join(F.slice(F.regexp_extract_all(
-        "text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), F.lit(1), rest), "")
-    cut = (F.col("_copy") == copies) & (rest > 0)
-    return rows.withColumn("text", F.when(cut, start).otherwise(F.col("text"))).drop("_copy")
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
