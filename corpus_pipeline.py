@@ -7,7 +7,7 @@ that the stage before it kept. All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import bpe, jaccard, mixing, quality, secrets
@@ -17,10 +17,26 @@ from telemetra.llm.text_measures import word_count
 from telemetra.sources.tables import table_path
 
 
+def _apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` as they are and all others in one, so that none clashes with what operators add."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in columns]
+    return docs.select(*columns, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """``rows``, made from :func:`_apart`, with the columns of ``docs`` again, some of them ``changed``."""
+    others = rows.schema["_others"].dataType.names
+    return rows.select(*[changed.get(c, F.col(f"_others.`{c}`" if c in others else c)).alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject.
+
+    Null and blank texts are rejected. Repeated rows are judged alike, and
+    documents without a language form a group of their own.
+    """
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    return quality.judge(docs, labels).filter("kept").select(docs.columns)
+    return _restored(quality.judge(_apart(docs, "doc_id", "text", "lang"), labels).filter("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,23 +58,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces secrets in texts by a mark and updates their length."""
-    found = secrets.find_secrets(docs, secrets.labelled_samples(docs))
+    """Replaces secrets in texts by a mark and updates their length; all other documents stay as they are."""
+    found = secrets.find_secrets(_apart(docs, "doc_id", "text", "n_chars"), secrets.labelled_samples(docs))
     text = secrets.redacted(F.col("text"), F.col("secrets"))
     chars = F.when(F.size("secrets") > 0, F.length(text)).otherwise(F.col("n_chars"))
-    return found.withColumns({"text": text, "n_chars": chars.cast(docs.schema["n_chars"].dataType)}).select(
-        docs.columns)
+    return _restored(found, docs, text=text, n_chars=chars.cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats and samples documents so that sources have their weights; a row per repetition."""
-    mixed = mixing.mix(docs.withColumn("size", word_count(F.col("text"))), WEIGHTS, MIX_SHARE, MAX_EPOCHS)
-    rows = mixing.repeated(mixed)
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Repeats and samples documents so that sources have their weights; a row per repetition.
+
+    Documents stay whole. Those without words go; a null source is a source.
+    """
+    sized = _apart(docs, "doc_id", "source").withColumn("size", word_count(F.col("_others.text")))
+    return _restored(mixing.repeated(mixing.mix(sized, WEIGHTS, MIX_SHARE, MAX_EPOCHS)), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text (four little-endian bytes a token) and their number."""
+    """Token ids of each text (four little-endian bytes a token) and their number; a null text has none."""
     encode, _ = bpe.tokenizer_columns(spark, tokenizer_file())
     ids = docs.select("doc_id", "lang", "source", encode("text").alias("ids"))
     return ids.withColumn("n_tokens", bpe.token_count(F.col("ids")))
