@@ -95,3 +95,28 @@ def hourly_extremes(df: DataFrame, key: str = "id") -> DataFrame:
                 F.max_by("temperature", "seq").alias("last_temperature")))
     return out.select(key, F.timestamp_seconds("_start").alias("hour_start"), "readings",
                       "min_temperature", "max_temperature", "last_temperature")
+
+
+def restated_windows(df: DataFrame, size_s: int = 3600, publish_after_s: int = 60, key: str = "id") -> DataFrame:
+    """Windows whose figures changed after they were published, as published and as now known.
+
+    A window is published ``publish_after_s`` after its end by the arrival
+    clock, from what has arrived before. Both versions come from one
+    aggregation. Output: ``key, window_start, published_readings,
+    published_min, published_max, readings, min_temperature, max_temperature,
+    restated_at``; windows with nothing late are left out.
+    """
+    start = tumbling_start(F.col("ts"), size_s)
+    published_at = (start + F.lit(size_s + publish_after_s)) * 1_000_000
+    in_time = F.unix_micros("arrived_at") < published_at
+    rows = df.select(key, start.alias("_start"), "temperature", "arrived_at",
+                     F.when(in_time, F.col("temperature")).alias("_published"))
+    figures = rows.groupBy(key, "_start").agg(
+        F.count("_published").alias("published_readings"), F.min("_published").alias("published_min"),
+        F.max("_published").alias("published_max"), F.count("temperature").alias("readings"),
+        F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"),
+        F.max("arrived_at").alias("restated_at"))
+    return figures.filter(F.col("readings") > F.col("published_readings")).withColumn(
+        "window_start", F.timestamp_seconds("_start")).select(
+            key, "window_start", "published_readings", "published_min", "published_max", "readings",
+            "min_temperature", "max_temperature", "restated_at")

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.readings import rejection_reason
-from telemetra.operators import parsing
+from telemetra.operators import parsing, recovery
 from telemetra.operators.dedupe import first_arrival
+from telemetra.operators.offsets import missing_runs
 from telemetra.operators.routing import connect_values
 from telemetra.plans.common import lines, readings
 from telemetra.session import new_output_dir
+from telemetra.sources.tables import read_table_stream
+from telemetra.streaming import curation
 
 RELAY_INPUT_TOPIC = "telemetry.raw"
 RELAY_OUTPUT_TOPIC = "sinktest"
@@ -76,6 +79,37 @@ def dedupe_resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrival(df, ["id", "ts", "temperature"], "seq")
 
 
+def curate_topic_readings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The feed end to end, as a stream: a table of clean readings by day that holds each reading once.
+
+    Tables, quarantine and checkpoint go to the folder ``base``, by default a
+    new one under the checkpoint root; a run with the same folder goes on
+    where the last one ended.
+    """
+    base = base or new_output_dir(spark, "curated_readings")
+    query = curation.curate_readings(read_table_stream(spark, data_dir, "reading_lines"), f"{base}/tables",
+                                     f"{base}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return curation.curated_readings(spark, f"{base}/tables")
+
+
+def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of offsets that never arrived in a topic's partition, to be fetched again."""
+    return missing_runs(lines(spark, data_dir), ["topic", "kafka_partition"], "msg_offset").select(
+        "topic", "kafka_partition", F.col("first").alias("first_offset"), F.col("last").alias("last_offset"))
+
+
+def recover_rejected_messages(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Readings recovered from messages that the parser rejects.
+
+    Messages that stay rejected are written with raw value and reason to the
+    folder ``rejects``, by default a new one under the checkpoint root.
+    """
+    tried = recovery.recovered_readings(parsing.quarantined_messages(parsing.classify_messages(lines(spark, data_dir))))
+    recovery.still_rejected(tried).write.parquet(rejects or new_output_dir(spark, "still_rejected"))
+    return tried.filter("recovered").select("arrival_seq", "id", "ts", "temperature")
+
+
 def connect_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading ids and message keys merged into one string stream, duplicates kept."""
     return connect_values(readings(spark, data_dir), "id", lines(spark, data_dir), "msg_key")
@@ -151,3 +185,42 @@ UNION ALL SELECT msg_key AS value FROM reading_lines WHERE msg_key IS NOT NULL""
 #: Rejected messages with raw value and the first failing check.
 PARSE_READING_LINES_QUARANTINE_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE}
 SELECT arrival_seq, value, outcome AS reason FROM outcome WHERE outcome <> 'ok'"""
+
+#: Each reading of the topic once: first delivery of each message, then first of equal readings.
+CURATE_TOPIC_READINGS_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE},
+delivered AS (SELECT * FROM outcome
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, msg_offset ORDER BY arrival_seq) = 1),
+typed AS (SELECT arrival_seq, f1 AS id, CAST(f2 AS BIGINT) AS raw_ts, CAST(t3 AS DOUBLE) AS temperature,
+  epoch_us(arrived_at)::HUGEINT - 86400000000 AS low, epoch_us(arrived_at)::HUGEINT + 3600000000 AS high
+  FROM delivered WHERE outcome = 'ok' AND f1 <> '' AND lower(t3) <> 'nan'),
+near AS (SELECT arrival_seq, id, temperature, CASE
+    WHEN raw_ts::HUGEINT * 1000000 BETWEEN low AND high THEN raw_ts
+    WHEN (raw_ts // 1000)::HUGEINT * 1000000 BETWEEN low AND high THEN raw_ts // 1000 END AS ts FROM typed)
+SELECT arrival_seq, id, ts, temperature, strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') AS dt
+FROM near WHERE ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id, ts, temperature ORDER BY arrival_seq) = 1"""
+
+#: Gaps between the offsets that a topic's partition received.
+MISSING_OFFSETS_SQL = """SELECT topic, kafka_partition, before + 1 AS first_offset, msg_offset - 1 AS last_offset
+FROM (SELECT *, lag(msg_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset) AS before
+      FROM (SELECT DISTINCT topic, kafka_partition, msg_offset FROM reading_lines))
+WHERE msg_offset - before > 1"""
+
+#: Readings in messages with spaces, another delimiter, a date as time, or JSON.
+RECOVER_REJECTED_MESSAGES_SQL = f"""WITH {MESSAGE_OUTCOMES_CTE},
+trimmed AS (SELECT arrival_seq, regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS v
+  FROM outcome WHERE outcome <> 'ok'),
+object AS (SELECT *, CASE WHEN v LIKE '{{%' AND json_valid(v) THEN v::JSON END AS j FROM trimmed),
+fields AS (SELECT *, coalesce(list_sort(json_keys(j)) = ['id', 'temperature', 'ts'] AND json_type(j, '$.id') = 'VARCHAR'
+    AND json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
+    false) AS is_json, string_split(v, CASE WHEN contains(v, ',') THEN ',' ELSE ';' END) AS f FROM object),
+texts AS (SELECT arrival_seq, [regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') FOR x IN
+    CASE WHEN is_json THEN [j->>'$.id', j->>'$.ts', j->>'$.temperature'] ELSE f END] AS t
+  FROM fields WHERE is_json OR len(f) >= 3),
+typed AS (SELECT arrival_seq, t[1] AS id, CASE
+    WHEN regexp_full_match(t[2], '[+-]?[0-9]+') THEN TRY_CAST(t[2] AS BIGINT)
+    WHEN regexp_full_match(t[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN epoch(TRY_CAST(t[2] AS TIMESTAMP))::BIGINT END AS ts,
+    CASE WHEN regexp_full_match(t[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+      THEN CAST(t[3] AS DOUBLE) END AS temperature FROM texts)
+SELECT * FROM typed WHERE ts IS NOT NULL AND temperature IS NOT NULL"""

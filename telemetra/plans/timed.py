@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import lateness, windows
-from telemetra.plans.common import VALID_READINGS_CTE, keyed_numbers, valid_readings
+from telemetra.operators import health, lateness, windows
+from telemetra.plans.common import VALID_READINGS_CTE, keyed_numbers, readings, valid_readings
+from telemetra.session import new_output_dir
+from telemetra.sources.tables import read_table_stream
+from telemetra.streaming.lateness import window_firings, windows_with_lateness
 
 #: The windowed job's settings: 15 s windows, 3 s delay, 60 s allowed lateness.
 WINDOW_S = 15
@@ -87,6 +90,29 @@ def window_firing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.firing_log(_classified(spark, data_dir))
 
 
+def window_firing_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The firing log as a streaming query writes it, the same however its input is cut into batches.
+
+    Late and invalid readings, open windows and the checkpoint go to the folder
+    ``base``, by default a new one under the checkpoint root.
+    """
+    base = base or new_output_dir(spark, "window_firings")
+    query = windows_with_lateness(read_table_stream(spark, data_dir, "sensor_readings"), f"{base}/tables",
+                                  f"{base}/checkpoint", WINDOW_S, DELAY_S, LATENESS_S, available_now=True)
+    query.awaitTermination()
+    return window_firings(spark, f"{base}/tables")
+
+
+def restated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sensor figures that late readings changed after publication."""
+    return windows.restated_windows(valid_readings(spark, data_dir)).withColumnRenamed("window_start", "hour_start")
+
+
+def sensor_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: readings, invalid, re-sent and too late ones, jumps and the longest silence."""
+    return health.daily_health(readings(spark, data_dir), size_s=WINDOW_S, delay_s=DELAY_S, lateness_s=LATENESS_S)
+
+
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings too late for their window."""
     return lateness.late_output(_classified(spark, data_dir))
@@ -187,3 +213,30 @@ SELECT id, make_timestamp(ws * 1000000) AS window_start, seq AS through_seq,
   CASE WHEN class = 'on_time' THEN 'on_time' ELSE 'late' END AS kind,
   run_min AS min_temperature, ts AS last_ts
 FROM acc WHERE class = 'late_ok' OR seq = last_on_time"""
+
+#: The stream writes what the batch job computes.
+WINDOW_FIRING_STREAM_SQL = WINDOW_FIRING_LOG_SQL
+
+RESTATED_HOURS_SQL = f"""WITH {VALID_READINGS_CTE},
+placed AS (SELECT *, ts - ((ts % 3600) + 3600) % 3600 AS h FROM valid),
+timed AS (SELECT *, epoch_us(arrived_at) < (h + 3660) * 1000000 AS in_time FROM placed)
+SELECT id, make_timestamp(h * 1000000) AS hour_start,
+  count(*) FILTER (WHERE in_time)::BIGINT AS published_readings, min(temperature) FILTER (WHERE in_time) AS published_min,
+  max(temperature) FILTER (WHERE in_time) AS published_max, count(*)::BIGINT AS readings,
+  min(temperature) AS min_temperature, max(temperature) AS max_temperature, max(arrived_at) AS restated_at
+FROM timed GROUP BY id, h HAVING NOT bool_and(in_time)"""
+
+SENSOR_HEALTH_DAILY_SQL = f"""WITH {_CLASSES},
+late AS (SELECT seq FROM classes WHERE class = 'too_late'),
+numbers AS (SELECT seq, abs(temperature - lag(temperature) OVER (PARTITION BY id ORDER BY seq)) AS change
+  FROM sensor_readings WHERE id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+copies AS (SELECT seq FROM valid QUALIFY row_number() OVER (PARTITION BY id, ts, temperature ORDER BY seq) > 1),
+gaps AS (SELECT *, epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER (PARTITION BY id ORDER BY seq)) AS gap
+  FROM sensor_readings WHERE id IS NOT NULL)
+SELECT id, CAST(arrived_at AS DATE) AS day, count(*)::BIGINT AS readings,
+  count(*) FILTER (WHERE seq NOT IN (SELECT seq FROM valid))::BIGINT AS invalid,
+  count(*) FILTER (WHERE seq IN (SELECT seq FROM copies))::BIGINT AS resent,
+  count(*) FILTER (WHERE seq IN (SELECT seq FROM late))::BIGINT AS too_late,
+  count(*) FILTER (WHERE seq IN (SELECT seq FROM numbers WHERE change > 10 AND NOT isnan(change)))::BIGINT AS jumps,
+  (max(gap) // 1000000)::BIGINT AS longest_silence
+FROM gaps GROUP BY id, CAST(arrived_at AS DATE)"""
