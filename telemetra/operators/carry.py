@@ -39,9 +39,10 @@ PREV_MIN = "prev_min"
 PREV_MAX = "prev_max"
 NEXT_FIRST = "next_first"    # value of the earliest later block that has one
 
-#: Blocks that are summed up together on each higher level, and the number of such levels.
+#: Blocks that are summed up together on each higher level, and the number of such levels: with default
+#: blocks, one level leaves 4,096 rows for 2^44 positions at the top.
 FAN_OUT = 1 << 12
-LEVELS = 2
+LEVELS = 1
 
 
 @dataclass(frozen=True)

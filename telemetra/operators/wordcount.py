@@ -13,7 +13,7 @@ from telemetra.functions.tokens import is_blank, split_tokens
 from telemetra.operators import carry as C
 
 #: Default block width over line ids for running counts.
-LINE_BLOCK = 1 << 12
+LINE_BLOCK = 1 << 16
 
 
 def tokenize(df: DataFrame, line_id: str = "line_id", value: str = "value") -> DataFrame:

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 def write_lines(df: DataFrame, line: str, path: str, mode: str = "overwrite",
                 line_sep: str = "\n", partition_by: Sequence[str] = (),
-                single_file: bool = False) -> None:
+                single_file: bool = False, charset: str = "UTF-8") -> None:
     """Write column ``line`` as text, one record per line, optionally partitioned.
 
+    A character that ``charset`` lacks is an error, never replaced. The
+    charset must write the line separator as the same single bytes as ASCII does.
+
     With ``partition_by`` and overwrite, only the partitions written are
     replaced (dynamic partition overwrite).
     """
-    out = df.select(*partition_by, F.col(line).alias("value"))
+    # The text writer writes a string's bytes as they are, so a string made of encoded bytes keeps them.
+    text = F.col(line) if charset == "UTF-8" else F.encode(line, charset).cast("string")
+    out = df.select(*partition_by, text.alias("value"))
     if single_file:
         out = out.coalesce(1)
     elif partition_by:

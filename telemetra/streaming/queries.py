@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemetra.functions.text import record_text
 from telemetra.operators.parsing import relay_values
 from telemetra.operators.wordcount import word_counts
+from telemetra.sinks.rolling import RollingFiles
 from telemetra.sinks.tables import stream_table
 
 
@@ -65,14 +66,19 @@ def hour_bucket(clock: str = "arrived_at") -> F.Column:
 
 
 def rolling_files(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = False,
-                  trigger_seconds: int | None = 60) -> StreamingQuery:
+                  trigger_seconds: int | None = 60, files: RollingFiles | None = None) -> StreamingQuery:
     """Append record-text lines to part files under one folder per arrival hour.
 
     The file sink's log in ``folder`` lists committed files, so a restart
     never duplicates a line and readers of ``folder`` see only committed ones.
+    ``files`` gives them names of one's own; it then takes the place of ``folder``.
+    A file is closed with its trigger, so ``trigger_seconds`` rolls files by time.
     """
     rows = stream.select(hour_bucket().alias("bucket"),
                          record_text(F.col("id"), F.col("ts"), F.col("temperature")).alias("value"))
+    if files:
+        named = rows.writeStream.foreachBatch(files.append).option("checkpointLocation", checkpoint)
+        return _trigger(named, available_now, trigger_seconds).start()
     writer = (rows.writeStream.format("text").partitionBy("bucket")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, available_now, trigger_seconds).start(folder)

@@ -60,7 +60,7 @@ def test_no_window_orders_all_blocks_of_a_key(spark):
     df = spark.createDataFrame([(1, "a", 1, 1.0)], READING)
     plan = rolling.running_count(df)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if " Window [" in line]
-    # The top level alone is grouped by the key; it has one block for 2^24 lower ones.
+    # The top level alone is grouped by the key; it has one block for 2^12 lower ones.
     assert len(windows) == carry.LEVELS + 2
     assert sum("_upper" in line or "_block" in line.split("], [")[1] for line in windows) == carry.LEVELS + 1
 

@@ -168,3 +168,36 @@ def test_validated_split_in_one_write(spark, data_root):
     assert {r.reason for r in valid.select("reason").distinct().collect()} == {"ok"}
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert "ok" not in reasons and {"null_id", "nan_temperature", "ts_out_of_range"} <= reasons
+
+
+def test_named_files_take_each_batch_once(spark, tmp_path, monkeypatch):
+    from telemetra.sinks.rolling import RollingFiles
+
+    made = RollingFiles(spark, f"{tmp_path}/files", "hourly", ".log", max_lines=2)
+    batches = [[("h1", "a"), ("h1", "b"), ("h1", "c"), ("h2", "a")], [("h2", "")], []]
+    frames = [spark.createDataFrame(b, "bucket string, value string").coalesce(1) for b in batches]
+
+    def lines():
+        return sorted(map(tuple, made.read().collect()))
+
+    made.append(frames[0], 0)
+    # The second batch breaks off just before its commit; then both are delivered again.
+    with monkeypatch.context() as broken:
+        broken.setattr(RollingFiles, "_commit", lambda *_: (_ for _ in ()).throw(OSError("lost")))
+        with pytest.raises(OSError):
+            made.append(frames[1], 1)
+    assert lines() == sorted(batches[0])
+    for _ in range(2):
+        for number, frame in enumerate(frames):
+            made.append(frame, number)
+    assert lines() == sorted(sum(batches, []))
+    names = [p.name for p in (tmp_path / "files").glob("bucket=h1/*") if not p.name.startswith(".")]
+    assert len(names) == 2 and all(n.startswith("hourly-000000-") and n.endswith(".log") for n in names)
+
+
+def test_lines_in_another_charset(spark, tmp_path):
+    rows = spark.createDataFrame([("é\u0080|ÿ\r",)], "line string")
+    files.write_lines(rows, "line", f"{tmp_path}/out", charset="ISO-8859-1")
+    assert b"".join(p.read_bytes() for p in (tmp_path / "out").glob("part-*")) == b"\xe9\x80|\xff\r\n"
+    with pytest.raises(Exception, match="ISO-8859-1|encod|MALFORMED"):
+        files.write_lines(spark.createDataFrame([("漢",)], "line string"), "line", f"{tmp_path}/no", charset="ISO-8859-1")
