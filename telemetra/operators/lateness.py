@@ -90,6 +90,36 @@ def final_windows(classified: DataFrame, size_s: int = 15, key: str = "id",
                       "min_temperature", "last_ts", "accepted")
 
 
+def lateness_by_delay(classified: DataFrame, size_s: int = 15, delay_s: int = 3, lateness_s: int = 60) -> DataFrame:
+    """How many readings each watermark delay makes on time, late or too late.
+
+    ``classified`` comes from :func:`classify_lateness` with the same settings.
+    Output: ``delay_seconds, on_time, late_ok, too_late`` for every second from 0
+    to the first delay that makes all readings on time.
+
+    A reading is on time from the delay on at which the watermark stays before its
+    window's end. So one pass counts readings by that delay; the running sums
+    over these counts have a row for each second of lateness, however many
+    readings there are.
+    """
+    # Counts of readings by the first delay with which they are on time; accepted they are lateness_s sooner.
+    needed = F.coalesce(F.col("watermark") + delay_s - F.col("_start") - size_s + 1, F.lit(0))
+    by_delay = classified.groupBy(F.greatest(needed, F.lit(0)).alias("_needed"),
+                                  F.greatest(needed - lateness_s, F.lit(0)).alias("_accepted")).count()
+    changes = by_delay.select(F.inline(F.array(
+        F.struct(F.col("_needed").alias("delay_seconds"), F.col("count").alias("on"), F.lit(0).alias("in")),
+        F.struct(F.col("_accepted").alias("delay_seconds"), F.lit(0).alias("on"), F.col("count").alias("in")))))
+    every = by_delay.agg(F.max("_needed").alias("_last"), F.sum("count").alias("_all")).filter("_all > 0").select(
+        "_all", F.explode(F.sequence(F.lit(0).cast("bigint"), "_last")).alias("delay_seconds"))
+    up_to = Window.orderBy("delay_seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = every.join(changes.groupBy("delay_seconds").agg(F.sum("on").alias("on"), F.sum("in").alias("in")),
+                        "delay_seconds", "left").withColumns({
+                            ON_TIME: F.coalesce(F.sum("on").over(up_to), F.lit(0)),
+                            "_in": F.coalesce(F.sum("in").over(up_to), F.lit(0))})
+    return summed.select("delay_seconds", ON_TIME, (F.col("_in") - F.col(ON_TIME)).alias(LATE_OK),
+                         (F.col("_all") - F.col("_in")).alias(TOO_LATE))
+
+
 def late_output(classified: DataFrame) -> DataFrame:
     """Readings too late for their window, unchanged."""
     return classified.filter(F.col("class") == TOO_LATE).select("seq", "id", "ts", "temperature")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import health, lateness, windows
+from telemetra.operators import health, holding, lateness, windows
 from telemetra.plans.common import VALID_READINGS_CTE, keyed_numbers, readings, valid_readings
 from telemetra.session import new_output_dir
-from telemetra.sources.tables import read_table_stream
+from telemetra.sources.tables import read_table, read_table_stream
 from telemetra.streaming.lateness import window_firings, windows_with_lateness
 
 #: The windowed job's settings: 15 s windows, 3 s delay, 60 s allowed lateness.
@@ -113,6 +113,23 @@ def sensor_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.daily_health(readings(spark, data_dir), size_s=WINDOW_S, delay_s=DELAY_S, lateness_s=LATENESS_S)
 
 
+def lateness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings each watermark delay would make late or lose."""
+    return lateness.lateness_by_delay(_classified(spark, data_dir), WINDOW_S, DELAY_S, LATENESS_S)
+
+
+def hourly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means per sensor in which each temperature counts for as long as it held."""
+    finite = valid_readings(spark, data_dir).filter(F.abs("temperature") < float("inf"))
+    return holding.time_weighted_means(finite).withColumnRenamed("window_start", "hour_start")
+
+
+def silent_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times when an input partition fell silent while others went on delivering."""
+    return holding.silences(read_table(spark, data_dir, "partition_readings"), "source_partition").withColumnRenamed(
+        "other_rows", "other_readings")
+
+
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings too late for their window."""
     return lateness.late_output(_classified(spark, data_dir))
@@ -240,3 +257,32 @@ SELECT id, CAST(arrived_at AS DATE) AS day, count(*)::BIGINT AS readings,
   count(*) FILTER (WHERE seq IN (SELECT seq FROM numbers WHERE change > 10 AND NOT isnan(change)))::BIGINT AS jumps,
   (max(gap) // 1000000)::BIGINT AS longest_silence
 FROM gaps GROUP BY id, CAST(arrived_at AS DATE)"""
+
+#: Each delay from 0 to the first that makes all readings on time.
+LATENESS_BY_DELAY_SQL = f"""WITH {VALID_READINGS_CTE},
+seen AS (SELECT max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach,
+  {_start_sql(15)} + 15 AS e FROM valid),
+late AS (SELECT coalesce(reach - e, -1) AS behind, count(*) AS n FROM seen GROUP BY ALL),
+delays AS (SELECT unnest(range(0, (SELECT greatest(max(behind) + 1, 0) + 1 FROM late)::BIGINT)) AS d)
+SELECT d AS delay_seconds, sum(CASE WHEN behind < d THEN n ELSE 0 END)::BIGINT AS on_time,
+  sum(CASE WHEN behind >= d AND behind - 60 < d THEN n ELSE 0 END)::BIGINT AS late_ok,
+  sum(CASE WHEN behind - 60 >= d THEN n ELSE 0 END)::BIGINT AS too_late
+FROM delays, late GROUP BY d"""
+
+HOURLY_MEAN_TEMPERATURE_SQL = f"""WITH {VALID_READINGS_CTE},
+single AS (SELECT id, ts, arg_max(temperature, seq) AS t FROM valid WHERE isfinite(temperature) GROUP BY id, ts),
+held AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM single),
+parts AS (SELECT *, unnest(range(ts - ts % 3600, until, 3600)) AS h FROM held WHERE until IS NOT NULL),
+timed AS (SELECT *, least(until, h + 3600) - greatest(ts, h) AS s FROM parts)
+SELECT id, make_timestamp(h * 1000000) AS hour_start, sum(s)::BIGINT AS covered_seconds, sum(t * s) / sum(s) AS mean_temperature
+FROM timed GROUP BY id, h"""
+
+SILENT_PARTITIONS_SQL = """WITH numbered AS (
+  SELECT *, row_number() OVER (ORDER BY arrived_at, seq) AS n, count(*) OVER () AS total, max(arrived_at) OVER () AS latest
+  FROM partition_readings),
+followed AS (SELECT *, lead(arrived_at) OVER w AS until, lead(n) OVER w AS next_n FROM numbered
+  WINDOW w AS (PARTITION BY source_partition ORDER BY arrived_at, seq))
+SELECT source_partition, arrived_at AS silent_from, until AS silent_until,
+  (coalesce(next_n, total + 1) - n - 1)::BIGINT AS other_readings
+FROM followed WHERE epoch_us(coalesce(until, latest)) - epoch_us(arrived_at) > 1000000
+  AND coalesce(next_n, total + 1) - n > 1"""

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 #: One reading per row, in arrival order (``seq``).
 SENSOR_READINGS = ("seq bigint, id string, ts bigint, temperature double, "
                    "arrived_at timestamp")
+#: Readings with the input partition that each arrived on.
+PARTITION_READINGS = ("seq bigint, source_partition int, id string, ts bigint, temperature double, "
+                      "arrived_at timestamp")
 #: Raw topic messages with their topic, partition and offset.
 READING_LINES = ("arrival_seq bigint, topic string, kafka_partition int, msg_offset bigint, "
                  "msg_key string, value string, arrived_at timestamp")
@@ -23,6 +26,7 @@ REPORT_RULES = "tag string, row_delimiter string, field_delimiter string"
 
 SCHEMAS = {
     "sensor_readings": SENSOR_READINGS,
+    "partition_readings": PARTITION_READINGS,
     "reading_lines": READING_LINES,
     "text_lines": TEXT_LINES,
     "order_events": ORDER_EVENTS,

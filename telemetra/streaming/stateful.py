@@ -139,40 +139,59 @@ def reading_state_stream(readings: DataFrame) -> DataFrame:
 class FirstArrivalProcessor(StatefulProcessor):
     """Keep the first arrival of each identity; remember it for ``retention_ms``.
 
-    Copies in one micro-batch are ordered by arrival position, so the kept
-    row is the earliest; a copy in a later batch finds the identity in state
-    and is dropped. The state expires after the retention horizon (state
-    time-to-live), so it stays bounded on an unbounded stream.
+    Of copies in one micro-batch the earliest is kept; a copy in a later batch
+    finds the identity in state and is dropped. The state expires when the
+    watermark has passed the kept row's event time by the retention, or after that
+    much processing time where no event time is given, so it stays bounded on
+    an unbounded stream. Chunks of a batch are looked at one by one.
     """
 
-    def __init__(self, order: str, retention_ms: int):
+    def __init__(self, order: str, retention_ms: int, event_time: str | None = None):
         self.order = order
         self.retention_ms = retention_ms
+        self.event_time = event_time
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
         self.seen = handle.getValueState("seen", StructType([StructField("first", LongType())]),
-                                         self.retention_ms)
+                                         None if self.event_time else self.retention_ms)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
         if self.seen.exists():
             return
-        first = batch.sort_values(self.order, kind="stable").head(1)
+        first = None
+        for chunk in rows:
+            row = chunk.nsmallest(1, self.order)
+            if first is None or row[self.order].iloc[0] < first[self.order].iloc[0]:
+                first = row
         self.seen.update((int(first[self.order].iloc[0]),))
+        if self.event_time:
+            at = pd.Timestamp(first[self.event_time].iloc[0])
+            self.handle.registerTimer(int(at.timestamp() * 1000) + self.retention_ms)
         yield first
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.seen.clear()
+        return iter(())
+
     def close(self) -> None:
         pass
 
 
 def first_arrival_stream(stream: DataFrame, identity: list[str], order: str,
-                         retention_ms: int = 86_400_000) -> DataFrame:
+                         retention_ms: int = 86_400_000, event_time: str | None = None) -> DataFrame:
     """The first arrival of each identity on a stream, with state kept for ``retention_ms``.
 
-    State expiry runs on processing time, so the query keeps scheduling
-    batches; end a bounded replay with ``streaming.queries.drain``.
+    ``event_time`` names a timestamp that never goes back in arrival order, such as
+    the arrival clock; the state then expires by it. Without one, expiry runs
+    on processing time, so the query keeps scheduling batches; end a bounded
+    replay of that with ``streaming.queries.drain``.
     """
-    return (stream.groupBy(*identity)
-            .transformWithStateInPandas(statefulProcessor=FirstArrivalProcessor(order, retention_ms),
-                                        outputStructType=stream.schema, outputMode="Append",
-                                        timeMode="ProcessingTime"))
+    processor = FirstArrivalProcessor(order, retention_ms, event_time)
+    if not event_time:
+        return stream.groupBy(*identity).transformWithStateInPandas(
+            statefulProcessor=processor, outputStructType=stream.schema, outputMode="Append", timeMode="ProcessingTime")
+    # Rows at the watermark count as late: a second's delay keeps those that share the latest time.
+    return (stream.withWatermark(event_time, "1 second").groupBy(*identity)
+            .transformWithStateInPandas(statefulProcessor=processor, outputStructType=stream.schema,
+                                        outputMode="Append", timeMode="EventTime"))

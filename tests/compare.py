@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("sensor_readings", "reading_lines", "text_lines", "order_events", "report_rules")
+TABLES = ("sensor_readings", "partition_readings", "reading_lines", "text_lines", "order_events", "report_rules")
 
 
 def data_root() -> str:
