@@ -64,7 +64,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Messages with a null ``conv_id`` or ``turn`` are kept and linked to nothing.
     Repeated messages are linked alike.
     """
-    runs = messages.select("conv_id", "turn", "role", "text").withColumn("_runs", _runs(F.col("text")))
+    # Different messages may share a turn, so each is known by a hash of its text too.
+    runs = messages.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("_message")).withColumn(
+        "_runs", _runs(F.col("text")))
     runs = runs.withColumn("_quotes", F.filter("_runs", lambda r: r["level"] > 0))
     own = F.filter("_runs", lambda r: r["level"] == 0)
     # A quote may be a run, a paragraph (its lines broken anew) or any lines of a message.
@@ -78,8 +80,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     longest_first = F.transform(F.array_sort(F.transform("r.lines", lambda line: F.struct(
         (-F.length(line)).alias("n"), line.alias("line")))), lambda x: x["line"])
     quoted = (runs.filter(F.size("_quotes") > 0)
-              .select("conv_id", "turn", F.explode("_quotes").alias("r"))
-              .select("conv_id", "turn", F.col("r.level").alias("_level"),
+              .select("conv_id", "turn", "_message", F.explode("_quotes").alias("r"))
+              .select("conv_id", "turn", "_message", F.col("r.level").alias("_level"),
                       F.xxhash64(_normalised(F.col("r.lines"))).alias("_passage"),
                       _hashes(_single(longest_first)).alias("_lines"))
               .withColumn("_parts", F.explode(F.array(F.array("_passage"), F.array_distinct("_lines"))))
@@ -88,13 +90,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
              .filter(F.col("_source") < F.col("turn"))
              .join(written, ["conv_id", "_source"])
              .filter(F.size(F.array_except("_parts", "_held")) == 0)
-             .groupBy("conv_id", "turn", "_level", "_passage").agg(F.max("_source").alias("_source"))
-             .groupBy("conv_id", "turn").agg(
+             .groupBy("conv_id", "turn", "_message", "_level", "_passage").agg(F.max("_source").alias("_source"))
+             .groupBy("conv_id", "turn", "_message").agg(
                  F.max(F.when(F.col("_level") == 1, F.col("_source"))).alias("reply_to"),
                  F.count(F.lit(1)).alias("_linked")))
     text = F.when(F.size("_quotes") > 0, F.array_join(F.flatten(F.transform(
         own, lambda r: r["lines"])), "\n")).otherwise(F.col("text"))
-    return runs.join(links, ["conv_id", "turn"], "left").select(
+    return runs.join(links, ["conv_id", "turn", "_message"], "left").select(
         "conv_id", "turn", "role", text.alias("text"), "reply_to",
         F.coalesce(F.size("_quotes"), F.lit(0)).cast("bigint").alias("n_quotes"),
         F.coalesce("_linked", F.lit(0)).cast("bigint").alias("n_linked"))
