@@ -36,18 +36,18 @@ RECORDS = ("page_id bigint, url string, payload_bytes bigint, payload_digest str
            "record_type string, refers_to bigint, payload binary, problem string")
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:page:{'none' if page_id is None else page_id}>"
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str,
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str,
                   refers_to: int | None) -> bytes:
-    """One WARC record. A revisit keeps the response's headers, not its payload."""
+    """One WARC record. A revisit keeps the response's headers, not its payload; a page may lack an id."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     # Header lines end at line breaks, so a URL can't hold any.
-    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}")
+    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or _record_id(page_id)[1:-1])
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
             f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Target-URI: {target}",
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}",
@@ -78,7 +78,8 @@ def decode_record(raw: bytes) -> dict:
     length = fields.get("content-length", "")
     if not gap or not re.fullmatch(r"WARC/1\.[01]", version):
         return out | {"problem": "no WARC header"}
-    if out["page_id"] is None or out["record_type"] not in ("response", "revisit"):
+    named = out["page_id"] is not None or fields.get("warc-record-id") == _record_id(None)
+    if not named or out["record_type"] not in ("response", "revisit"):
         return out | {"problem": "unknown record id or type"}
     if not length.isdecimal() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         return out | {"problem": "length differs from Content-Length"}
