@@ -95,10 +95,10 @@ def labelled_lines(tagged: DataFrame, branches: Sequence[str] = BRANCHES) -> Dat
     member = {"high": has["high"], "low": has["low"], "first": has["first"],
               "all": has["high"] | has["low"]}
     labels = F.array_compact(F.array(*[F.when(member[b], F.lit(b)) for b in branches]))
-    exploded = tagged.select("seq", "id", "ts", "temperature", F.explode(labels).alias("label"))
-    line = F.concat(F.col("label"), F.lit("> "),
-                    record_text(F.col("id"), F.col("ts"), F.col("temperature")))
-    return exploded.select("seq", "label", line.alias("line"))
+    # Rendered before the explode, so once per reading and not once per branch.
+    rendered = tagged.withColumn("_record", record_text(F.col("id"), F.col("ts"), F.col("temperature")))
+    exploded = rendered.select("seq", "_record", F.explode(labels).alias("label"))
+    return exploded.select("seq", "label", F.concat("label", F.lit("> "), "_record").alias("line"))
 
 
 def union_streams(*frames: DataFrame) -> DataFrame:
