@@ -24,23 +24,26 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from telemetra.streaming.ordered import BLOCK_WIDTH, OrderedProcessor
+
 OUTPUT = StructType([StructField("id", StringType()), StructField("armed_at", LongType()),
                      StructField("alert_at", LongType())])
 CHAIN = StructType([StructField("previous", DoubleType()), StructField("armed", LongType()),
                     StructField("deadline", LongType())])
 
 
-class RisingAlertProcessor(StatefulProcessor):
+class RisingAlertProcessor(OrderedProcessor):
     """Per-sensor alert chain driven by an arrival-clock timer; times in epoch ms."""
 
-    def __init__(self, period_ms: int = 10_000):
+    def __init__(self, period_ms: int = 10_000, width: int = BLOCK_WIDTH):
+        super().__init__("seq", width)
         self.period_ms = period_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
+        super().init(handle)
         self.chain = handle.getValueState("chain", CHAIN)
 
     def _load(self):
@@ -59,11 +62,10 @@ class RisingAlertProcessor(StatefulProcessor):
         if deadline is not None and deadline != old_deadline:
             self.handle.registerTimer(deadline)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def process(self, key, batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         sensor = key[0]
         previous, armed, deadline = self._load()
         old_deadline = deadline
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         out = []
         for arrival, temp in zip(batch["arrival_ms"], batch["temperature"]):
             arrival, temp = int(arrival), float(temp)
@@ -87,9 +89,6 @@ class RisingAlertProcessor(StatefulProcessor):
         if out:
             yield pd.DataFrame(out, columns=["id", "armed_at", "alert_at"])
 
-    def close(self) -> None:
-        pass
-
 
 def rising_alert_stream(readings: DataFrame, period_s: int = 10) -> DataFrame:
     """One row per alert: ``id, armed_at, alert_at`` (epoch milliseconds).

@@ -1,9 +1,9 @@
 """Keyed state on streams with ``transformWithStateInPandas``.
 
-A processor receives a key's rows of one micro-batch, possibly in several
-chunks and in no particular order; it sorts them by arrival position, reads
-the key's state from the checkpointed state store, emits its output and
-writes the state back. Restarting from the checkpoint restores the state.
+A processor receives a key's rows of one micro-batch in chunks, by arrival
+position where that matters, reads the key's state from the checkpointed state
+store, emits its output and writes the state back. Restarting from the
+checkpoint restores the state.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from telemetra.operators.alerts import JUMP_MESSAGE
+from telemetra.streaming.ordered import BLOCK_WIDTH, OrderedProcessor
 
 JUMP_OUTPUT = StructType([
     StructField("seq", LongType()), StructField("id", StringType()),
@@ -24,29 +25,30 @@ JUMP_OUTPUT = StructType([
 ])
 
 
-class JumpAlertProcessor(StatefulProcessor):
+class JumpAlertProcessor(OrderedProcessor):
     """Alert when a key's value moves more than ``threshold`` from its previous one.
 
     State: the key's last value. The first value of a key never alerts.
     """
 
-    def __init__(self, threshold: float = 10.0, order: str = "seq", value: str = "temperature"):
+    def __init__(self, threshold: float = 10.0, order: str = "seq", value: str = "temperature",
+                 width: int = BLOCK_WIDTH):
+        super().__init__(order, width)
         self.threshold = threshold
-        self.order = order
         self.value = value
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.last = handle.getValueState("last", StructType([StructField("v", DoubleType())]))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        values = batch[self.value].astype("float64").reset_index(drop=True)
+    def process(self, key, batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        values = batch[self.value].astype("float64")
         previous = values.shift(1)
         if self.last.exists():
             previous.iloc[0] = self.last.get()[0]
         jump = (values - previous).abs() > self.threshold
         self.last.update((float(values.iloc[-1]),))
-        hits = batch.reset_index(drop=True)[jump.fillna(False).to_numpy()]
+        hits = batch[jump.fillna(False).to_numpy()]
         if len(hits):
             out = pd.DataFrame({
                 "seq": hits[self.order].astype("int64").to_numpy(),
@@ -57,9 +59,6 @@ class JumpAlertProcessor(StatefulProcessor):
             out["message"] = out["id"] + JUMP_MESSAGE
             yield out
 
-    def close(self) -> None:
-        pass
-
 
 def jump_alert_stream(readings: DataFrame, threshold: float = 10.0, key: str = "id",
                       order: str = "seq") -> DataFrame:
@@ -78,7 +77,7 @@ STATE_OUTPUT = StructType([
 ])
 
 
-class ReadingStateProcessor(StatefulProcessor):
+class ReadingStateProcessor(OrderedProcessor):
     """Per-sensor keyed state, updated on every reading in arrival order.
 
     * value state ``count``: readings so far;
@@ -91,14 +90,14 @@ class ReadingStateProcessor(StatefulProcessor):
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
         self.ids = handle.getListState("ids", StructType([StructField("id", StringType())]))
         self.counts = handle.getMapState("counts", StructType([StructField("id", StringType())]),
                                          StructType([StructField("n", LongType())]))
         self.first = handle.getValueState("first", StructType([StructField("t", DoubleType())]))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+    def process(self, key, batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         sensor = key[0]
         before = self.count.get()[0] if self.count.exists() else 0
         counts = before + pd.RangeIndex(1, len(batch) + 1).to_numpy()
@@ -119,9 +118,6 @@ class ReadingStateProcessor(StatefulProcessor):
             "ts": batch["ts"].astype("Int64").to_numpy(),
         })
 
-    def close(self) -> None:
-        pass
-
 
 def _is_nan(value) -> bool:
     return isinstance(value, float) and value != value

@@ -26,7 +26,7 @@ def _readings(n=90):
              START + dt.timedelta(seconds=3 * i)) for i in range(n)]
 
 
-def _replayed(spark, rows, build, parts=4):
+def _replayed(spark, rows, build, parts=4, mode="append"):
     """What the query writes when it is stopped after half of the files and started again for the rest."""
     landing, work = tempfile.mkdtemp(prefix="restart-in-"), tempfile.mkdtemp(prefix="restart-")
     cuts = [i * len(rows) // parts for i in range(parts + 1)]
@@ -42,7 +42,7 @@ def _replayed(spark, rows, build, parts=4):
             os.link(glob.glob(f"{made}/part-*.parquet")[0], f"{landing}/r{i}.parquet")
             os.utime(f"{landing}/r{i}.parquet", (1_000_000 + i, 1_000_000 + i))
         stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-        query = (build(stream).writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
+        query = (build(stream).writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
                  .trigger(availableNow=True).start())
         assert query.awaitTermination(180)
         written.append(spark.read.parquet(f"{work}/out").drop("batch").count())
