@@ -30,6 +30,10 @@ MIN_LOG_RATIO = 12.0
 PAIR_PRIOR = 5.0
 #: Share of a character's own chance that is the same for all characters.
 EVEN_SHARE = 0.01
+#: Dates and times as names of files and folders have them.
+STAMPS = ("_yyyyMMdd_HHmmss", "/yyyy/MM/dd/", "-yyyy-MM-dd-HH-mm-ss", "yyyyMMddHHmmssSSS")
+#: Characters that ordinary texts draw lines with.
+RULES = "-=_/+"
 #: Documents that labelled samples are drawn from, about.
 SAMPLE_DOCUMENTS = 5_000
 
@@ -88,20 +92,28 @@ def _remains(candidate: Column, known: Column) -> Column:
     ).otherwise(F.array(candidate))
 
 
+def _stamps_and_rules(seed: Column) -> Column:
+    """Ordinary strings that prose has few of: a time picked by ``seed`` in several forms, and drawn lines."""
+    at = F.timestamp_seconds(F.pmod(F.xxhash64(seed, F.lit("stamp")), F.lit(1 << 31)))
+    return F.array(*[F.date_format(at, form) for form in STAMPS], *[F.lit(mark * 16) for mark in RULES])
+
+
 def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``value, is_random`` from about ``max_documents`` documents, picked by a hash of their ids.
 
     Values of known secrets are the random strings. The ordinary ones are all
-    words of the same texts outside those secrets, numbers and dates included.
+    words of the same texts outside those secrets, and times and drawn lines made
+    for each document: without them, digits would speak for a secret.
     """
     share = min(1.0, max_documents / max(1, documents.count()))
     picked = documents.filter(
         F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    picked = picked.select("text", known_secrets(F.col("text")).alias("known"))
+    picked = picked.select("doc_id", "text", known_secrets(F.col("text")).alias("known"))
     secret = F.transform("known", lambda x: F.struct(
         F.when(x["kind"] == 0, F.regexp_extract(x["value"], ASSIGNMENT, 2))
         .otherwise(x["value"]).alias("value"), F.lit(True).alias("is_random")))
-    ordinary = F.transform(words(_blanked(F.col("text"), F.col("known"))),
+    ordinary = F.transform(F.concat(words(_blanked(F.col("text"), F.col("known"))),
+                                    _stamps_and_rules(F.col("doc_id"))),
                            lambda w: F.struct(w.alias("value"), F.lit(False).alias("is_random")))
     return picked.select(F.inline(F.concat(secret, ordinary)))
 
