@@ -6,8 +6,10 @@ entries another. For each path the length of its text and its punctuation are
 summed and divided by its number of nodes. The two ratios are smoothed along
 the page, multiplied and compared with a threshold. The blocks that pass mark
 the part of the page that holds the article; of this part all blocks are kept,
-short ones too, except for elements that are never article text. Elements whose
-names speak of another part are left out too, unless the article lies in them.
+short ones too, except for elements that are never article text. Blocks that
+are nothing but links have paths of their own, which have to pass in there too,
+so menus go whatever they are called. Elements whose names speak of another part
+are left out too, unless the article lies in them.
 """
 
 from __future__ import annotations
@@ -72,6 +74,12 @@ class Block:
     element: Element
     parts: list[str] = field(default_factory=list)
     text: str = ""
+    #: Whether text stands in it outside links.
+    plain: bool = False
+
+    @property
+    def path(self) -> str:
+        return self.element.path if self.plain else f"{self.element.path}/a"
 
 
 def _marks_other_part(attributes: str) -> bool:
@@ -101,16 +109,20 @@ def parse_blocks(page: str) -> list[Block]:
     """
     root = Element("")
     here, blocks, block = root, [], Block(root)
-    at = 0
+    at, linked = 0, False
     while True:
         token = TOKEN.search(page, at)
-        block.parts.append(page[at:token.start() if token else len(page)])
+        text = page[at:token.start() if token else len(page)]
+        block.parts.append(text)
+        block.plain = block.plain or not linked and not text.isspace() and text != ""
         if not token:
             break
         at = token.end()
         closing, tag = token[1], (token[2] or "").lower()
         if not tag:
             continue
+        if tag == "a":
+            linked = not closing
         marked = not closing and _marks_other_part(token[3])
         if tag in INLINE and not marked:
             around = _open_inline(here, tag)
@@ -154,21 +166,24 @@ def parse_blocks(page: str) -> list[Block]:
     return [x for x in blocks if x.text and not x.element.skipped]
 
 
-def path_ratios(blocks: list[Block]) -> np.ndarray:
-    """The fused ratio of each block's path, smoothed along the page."""
+def path_ratios(blocks: list[Block], weighed: bool = True) -> np.ndarray:
+    """The fused ratio of each block's path, smoothed along the page.
+
+    ``weighed`` ratios are multiplied by the path's whole length: many long
+    blocks then weigh more than a single one.
+    """
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for x in blocks:
-        length[x.element.path] += len(x.text)
-        marks[x.element.path] += len(re.findall(r"[.,;:!?、。，]", x.text))
-        nodes[x.element.path] += 1
-    paths = [x.element.path for x in blocks]
+    paths = [x.path for x in blocks]
+    for x, path in zip(blocks, paths, strict=True):
+        length[path] += len(x.text)
+        marks[path] += len(re.findall(r"[.,;:!?、。，]", x.text))
+        nodes[path] += 1
     fused = []
     for values in (length, marks):
         ratio = np.array([values[p] / nodes[p] for p in paths]) + 1.0
         padded = np.pad(ratio, 1, mode="edge")
         fused.append(np.convolve(padded, SMOOTHING, mode="valid"))
-    # Long paths with many nodes weigh more than a single long line.
-    return fused[0] * fused[1] * np.array([length[p] for p in paths])
+    return fused[0] * fused[1] * (np.array([length[p] for p in paths]) if weighed else 1)
 
 
 def _without_other_parts(blocks: list[Block]) -> list[Block]:
@@ -228,8 +243,10 @@ def main_text(page: str | None) -> str:
         while element.depth > article.depth:
             element = element.parent
         if element is article:
-            kept.append(x.text)
-    return " ".join(kept)
+            kept.append(x)
+    ratios = path_ratios(kept, weighed=False)
+    return " ".join(x.text for x, ratio in zip(kept, ratios, strict=True)
+                    if x.plain or ratio >= THRESHOLD * ratios.max())
 
 
 def _texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
