@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import alerts
 from telemetra.plans.keyed import jump_incidents
+from telemetra.session import STATE_STORE
 from telemetra.sources.tables import read_table
 from telemetra.streaming import stateful
 from telemetra.streaming.incidents import incident_updates, incidents
@@ -60,6 +61,17 @@ def test_whole_table(spark, data_root, folder):
     assert _ordered(got.collect()) == _ordered(_by_steps(rows))
 
 
+def test_session_with_another_state_store(spark, data_root):
+    before = spark.conf.get(STATE_STORE)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, default)
+    try:
+        assert jump_incidents(spark, f"{data_root}/odd").count() > 0
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def test_restart_within_incidents(spark, tmp_path, small_chunks):
     temperatures = [20, 31, 30.5, 45, 30, 20, 31, 5, None, 60, float("nan"), 70, 15, 30]
     rows = [(i, "a", i, None if t is None else float(t), START) for i, t in enumerate(temperatures)]
