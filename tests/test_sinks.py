@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from telemetra.plans import exports
 from telemetra.sinks import files, jdbc, kv, reports, tables
 from telemetra.sources.tables import SENSOR_READINGS
+from telemetra.streaming import queries
 
 READING = "seq bigint, id string, ts bigint, temperature double"
 
@@ -201,3 +202,20 @@ def test_lines_in_another_charset(spark, tmp_path):
     assert b"".join(p.read_bytes() for p in (tmp_path / "out").glob("part-*")) == b"\xe9\x80|\xff\r\n"
     with pytest.raises(Exception, match="ISO-8859-1|encod|MALFORMED"):
         files.write_lines(spark.createDataFrame([("漢",)], "line string"), "line", f"{tmp_path}/no", charset="ISO-8859-1")
+
+
+def _files_by_value(spark, rows, schema, ingest, tmp_path):
+    rows = spark.createDataFrame(rows, schema)
+    rows.coalesce(1).write.parquet(f"{tmp_path}/in")
+    query = ingest(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/table",
+                   f"{tmp_path}/checkpoint", available_now=True)
+    assert query.awaitTermination(180)
+    return [len(list(folder.glob("*.csv"))) for folder in (tmp_path / "table").glob("*=*")]
+
+
+def test_one_file_per_user_and_batch(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, f"user {i % 5}", float(i), start) for i in range(200)]
+    counts = _files_by_value(spark, rows, "order_id long, user_id string, amount double, ts timestamp",
+                             queries.ingest_orders, tmp_path)
+    assert counts == [1] * 5
