@@ -219,3 +219,9 @@ def test_one_file_per_user_and_batch(spark, tmp_path):
     counts = _files_by_value(spark, rows, "order_id long, user_id string, amount double, ts timestamp",
                              queries.ingest_orders, tmp_path)
     assert counts == [1] * 5
+
+
+def test_one_file_per_sensor_and_batch(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, "hot" if i % 2 else f"sensor {i % 10}", i, float(i), start) for i in range(300)]
+    assert _files_by_value(spark, rows, SENSOR_READINGS, queries.ingest_readings, tmp_path) == [1] * 6
