@@ -14,6 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.session import new_output_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once and kept under the checkpoint root for all that reads them."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_lines(df: DataFrame, line: str, path: str, mode: str = "overwrite",
                 line_sep: str = "\n", partition_by: Sequence[str] = (),
