@@ -1,16 +1,22 @@
 """Incidents of a sensor, and ordered processing in small chunks. Readings are made up for the tests."""
 
+import os
 import random
+import subprocess
+import sys
 
+import pyspark
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from telemetra.operators import alerts
 from telemetra.plans.keyed import jump_incidents
 from telemetra.session import STATE_STORE
 from telemetra.sources.tables import read_table
+from telemetra.streaming import alerts as rising
 from telemetra.streaming import stateful
-from telemetra.streaming.incidents import incident_updates, incidents
+from telemetra.streaming.incidents import IncidentProcessor, incident_updates, incidents
 from tests.test_stream_restarts import SCHEMA, START, _readings, _replayed, _same
 
 COLUMNS = ["id", "first_seq", "baseline", "readings", "min_temperature", "max_temperature", "closed_seq"]
@@ -72,6 +78,17 @@ def test_session_with_another_state_store(spark, data_root):
         spark.conf.set(STATE_STORE, before)
 
 
+@pytest.mark.parametrize("processor", [
+    IncidentProcessor(), stateful.JumpAlertProcessor(), stateful.ReadingStateProcessor(),
+    stateful.FirstArrivalProcessor("seq", 1000), rising.RisingAlertProcessor()], ids=lambda p: type(p).__name__)
+def test_processors_load_where_the_library_is_not_installed(processor, tmp_path):
+    spark_only = os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(pyspark.__file__))}
+    load = "import pickle, sys; print(type(pickle.load(sys.stdin.buffer)).__name__)"
+    loaded = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(processor), cwd=tmp_path,
+                            env=spark_only, capture_output=True)
+    assert loaded.stdout.decode().strip() == type(processor).__name__, loaded.stderr.decode()
+
+
 def test_restart_within_incidents(spark, tmp_path, small_chunks):
     temperatures = [20, 31, 30.5, 45, 30, 20, 31, 5, None, 60, float("nan"), 70, 15, 30]
     rows = [(i, "a", i, None if t is None else float(t), START) for i, t in enumerate(temperatures)]
