@@ -11,19 +11,24 @@ work. Instead the order column is cut into fixed-width blocks:
 2. combine those small summaries across the key's blocks (what came before a
    block or after it). Blocks are themselves grouped into larger blocks, on a
    fixed number of levels, so no window orders all blocks of a long input;
-3. join the carry back on (key, block) and finish with a window
+3. bring the carry back to its (key, block) and finish with a window
    ``partitionBy(key, block).orderBy(seq)``, whose groups hold at most
    ``width`` rows however large the key is.
 
-The join and the final window share the (key, block) hash partitioning, so
-the input is shuffled once. The summary has one row per non-empty
-(key, block) pair; adaptive execution broadcasts it when it is small.
+For step 3, :func:`add_carry_rows` puts each carry among its block's rows as
+one more row, which the final window meets first (or last). So a task sorts its
+rows once. :func:`attach_carry` joins it to every row instead, for
+computations that need it in all of them or that have no key; adaptive
+execution broadcasts the summary when it is small. In both, the input is
+shuffled once. The summary has one row per non-empty (key, block) pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +38,8 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = 1 << 20
 
 BLOCK = "_block"
+#: True in rows that hold a block's carry, null in all others.
+IS_CARRY = "_is_carry"
 
 PREV_SUM = "prev_sum"
 PREV_MIN = "prev_min"
@@ -108,6 +115,35 @@ def _carried(summary: DataFrame, keys: Sequence[str], modes: dict[str, str], lev
     return joined.select(*keys, BLOCK, *[both(n, m).alias(n) for n, m in modes.items()])
 
 
+def _block_carries(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry],
+                   levels: int | None = None, fan_out: int | None = None) -> DataFrame:
+    """One row per (keys, block) with what other blocks carry into it."""
+    summary = df.groupBy(*keys, BLOCK).agg(*[c.aggregate.alias(c.name) for c in carries])
+    return _carried(summary, keys, {c.name: c.mode for c in carries},
+                    LEVELS if levels is None else levels, fan_out or FAN_OUT)
+
+
+def add_carry_rows(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry]) -> DataFrame:
+    """Add a row for each (keys, block) that other blocks carry something into.
+
+    It holds the carried values, null in all other rows, and null in the other
+    columns: in ascending order it comes before its block's rows, with nulls
+    last after them. Take it out after the final window with :func:`without_carry_rows`.
+    ``df`` must already hold the block column (see :func:`with_block`). Keys must not be null.
+    """
+    group = [*keys, BLOCK]
+    carried = reduce(or_, [F.col(c.name).isNotNull() for c in carries])
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    carry = _block_carries(df, keys, carries).filter(carried & known)
+    rows = df.select(*group, *[c for c in df.columns if c not in group])
+    return rows.unionByName(carry.withColumn(IS_CARRY, F.lit(True)), allowMissingColumns=True)
+
+
+def without_carry_rows(df: DataFrame) -> DataFrame:
+    """The rows given to :func:`add_carry_rows`, without its own columns but with those added since."""
+    return df.filter(F.col(IS_CARRY).isNull()).drop(IS_CARRY, BLOCK)
+
+
 def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry],
                  levels: int | None = None, fan_out: int | None = None) -> DataFrame:
     """Join each row with the carried values of its (keys, block).
@@ -116,14 +152,10 @@ def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry],
     whose key has no earlier (or later) block get null for prev/next values.
     Keys must not be null.
     """
-    group = [*keys, BLOCK]
-    summary = df.groupBy(*group).agg(*[c.aggregate.alias(c.name) for c in carries])
-    carry = _carried(summary, keys, {c.name: c.mode for c in carries},
-                     LEVELS if levels is None else levels, fan_out or FAN_OUT)
-    return df.join(carry, on=group, how="left")
+    return df.join(_block_carries(df, keys, carries, levels, fan_out), on=[*keys, BLOCK], how="left")
 
 
-def block_window(keys: Sequence[str], order: Sequence[str]) -> Window:
+def block_window(keys: Sequence[str], order: Sequence[str | Column]) -> Window:
     """The bounded window that finishes a computation within one (key, block)."""
     return Window.partitionBy(*keys, BLOCK).orderBy(*order)
 

@@ -52,9 +52,10 @@ def rolling_min_by(df: DataFrame, key: str = "id", order: str = "seq",
     """
     holder = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), *[F.col(p) for p in payload])
     df = _prep(df, order, width)
-    df = C.attach_carry(df, [key], [C.Carry("_c_min", F.min(holder), C.PREV_MIN)])
-    local = F.min(holder).over(C.running([key], [order]))
-    best = F.least(F.col("_c_min"), local)
+    df = C.add_carry_rows(df, [key], [C.Carry("_c_min", F.min(holder), C.PREV_MIN)])
+    df = C.without_carry_rows(df.withColumn(
+        "_best", F.min(F.coalesce("_c_min", holder)).over(C.running([key], [order]))))
+    best = F.col("_best")
     return df.select(order, key, best["o"].alias(f"min_{order}"),
                      *[best[p].alias(p) for p in payload], best["v"].alias(value))
 
@@ -64,14 +65,14 @@ def rolling_reduce(df: DataFrame, key: str = "id", order: str = "seq",
                    width: int = C.DEFAULT_WIDTH) -> DataFrame:
     """Running minimum of ``value`` and running maximum of ``time``, independently."""
     df = _prep(df, order, width)
-    df = C.attach_carry(df, [key], [
+    df = C.add_carry_rows(df, [key], [
         C.Carry("_c_min", F.min(value), C.PREV_MIN),
         C.Carry("_c_max", F.max(time), C.PREV_MAX),
     ])
     w = C.running([key], [order])
-    return df.select(order, key,
-                     F.least(F.col("_c_min"), F.min(value).over(w)).alias(f"min_{value}"),
-                     F.greatest(F.col("_c_max"), F.max(time).over(w)).alias(f"max_{time}"))
+    df = df.withColumns({f"min_{value}": F.min(F.coalesce("_c_min", value)).over(w),
+                         f"max_{time}": F.max(F.coalesce("_c_max", time)).over(w)})
+    return C.without_carry_rows(df).select(order, key, f"min_{value}", f"max_{time}")
 
 
 def running_count(df: DataFrame, key: str = "id", order: str = "seq",

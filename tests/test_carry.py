@@ -65,6 +65,17 @@ def test_no_window_orders_all_blocks_of_a_key(spark):
     assert sum("_upper" in line or "_block" in line.split("], [")[1] for line in windows) == carry.LEVELS + 1
 
 
+@pytest.mark.parametrize("operator", [
+    rolling.rolling_min_by,
+    rolling.rolling_reduce,
+])
+def test_rows_are_sorted_once_and_not_joined(spark, operator):
+    df = spark.createDataFrame([(1, "a", 1, 1.0)], READING)
+    plan = operator(df)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the blocks' summaries are joined, once on each level.
+    assert sum("Join " in line for line in plan.splitlines()) == carry.LEVELS
+
+
 def test_first_value_keeps_null_and_nan(spark):
     df = spark.createDataFrame([(1, "a", 1, None), (2, "a", 2, 1.0), (3, "b", 3, float("nan")), (4, "b", 4, 2.0)],
                                READING)
