@@ -79,10 +79,9 @@ def running_count(df: DataFrame, key: str = "id", order: str = "seq",
                   width: int = C.DEFAULT_WIDTH, name: str = "running_count") -> DataFrame:
     """Add the number of the key's rows up to and including this one."""
     df = _prep(df, order, width)
-    df = C.attach_carry(df, [key], [C.Carry("_c_n", F.count(F.lit(1)), C.PREV_SUM)])
-    local = F.row_number().over(C.block_window([key], [order]))
-    return (df.withColumn(name, (F.coalesce(F.col("_c_n"), F.lit(0)) + local).cast("bigint"))
-              .drop("_c_n", C.BLOCK))
+    df = C.add_carry_rows(df, [key], [C.Carry("_c_n", F.count(F.lit(1)), C.PREV_SUM)])
+    counted = F.sum(F.coalesce("_c_n", F.lit(1))).over(C.running([key], [order]))
+    return C.without_carry_rows(df.withColumn(name, counted)).drop("_c_n")
 
 
 def first_value_and_current(df: DataFrame, key: str = "id", order: str = "seq",
