@@ -34,13 +34,12 @@ def next_value(df: DataFrame, key: str, order: str, value: str,
                width: int = C.DEFAULT_WIDTH, name: str | None = None) -> DataFrame:
     """Add the value of the key's following row (null for its last row)."""
     name = name or f"next_{value}"
-    first_row = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
     df = C.with_block(df, order, width)
     first_of_block = F.struct(F.min(order).alias("o"), F.min_by(value, order).alias("v"))
-    df = C.attach_carry(df, [key], [C.Carry("_c_next", first_of_block, C.NEXT_FIRST)])
-    local = F.lead(first_row).over(C.block_window([key], [order]))
-    nxt = F.coalesce(local, F.col("_c_next"))["v"]
-    return df.withColumn(name, nxt).drop("_c_next", C.BLOCK)
+    df = C.add_carry_rows(df, [key], [C.Carry("_c_next", first_of_block, C.NEXT_FIRST)])
+    known = F.when(F.col(C.IS_CARRY), F.col("_c_next")["v"]).otherwise(F.col(value))
+    carry_last = C.block_window([key], [F.col(order).asc_nulls_last()])
+    return C.without_carry_rows(df.withColumn(name, F.lead(known).over(carry_last))).drop("_c_next")
 
 
 def rising_chains(df: DataFrame, period_s: int = 10, key: str = "id", order: str = "seq",
