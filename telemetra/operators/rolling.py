@@ -31,16 +31,15 @@ def rolling_extreme(df: DataFrame, key: str = "id", order: str = "seq",
     first_row = F.struct(F.col(order).alias("o"), *[F.col(k) for k in keep])
     df = _prep(df, order, width)
     first_of_block = F.struct(F.min(order).alias("o"), *[F.min_by(k, order).alias(k) for k in keep])
-    df = C.attach_carry(df, [key], [
+    df = C.add_carry_rows(df, [key], [
         C.Carry("_c_ext", agg(value), C.PREV_MAX if how == "max" else C.PREV_MIN),
         C.Carry("_c_first", first_of_block, C.PREV_MIN),
     ])
-    local_ext = agg(value).over(C.running([key], [order]))
-    local_first = F.first(first_row).over(C.running([key], [order]))
-    combine = F.greatest if how == "max" else F.least
-    first = F.coalesce(F.col("_c_first"), local_first)
-    return df.select(order, key, *[first[k].alias(k) for k in keep],
-                     combine(F.col("_c_ext"), local_ext).alias(value))
+    w = C.running([key], [order])
+    df = C.without_carry_rows(df.withColumns({
+        "_first": F.first(F.coalesce("_c_first", first_row)).over(w),
+        "_ext": agg(F.coalesce("_c_ext", value)).over(w)}))
+    return df.select(order, key, *[F.col("_first")[k].alias(k) for k in keep], F.col("_ext").alias(value))
 
 
 def rolling_min_by(df: DataFrame, key: str = "id", order: str = "seq",
