@@ -89,10 +89,9 @@ def first_value_and_current(df: DataFrame, key: str = "id", order: str = "seq",
     first_row = F.struct(F.col(order).alias("o"), F.col(first_of).alias("v"))
     df = _prep(df, order, width)
     first_of_block = F.struct(F.min(order).alias("o"), F.min_by(first_of, order).alias("v"))
-    df = C.attach_carry(df, [key], [C.Carry("_c_first", first_of_block, C.PREV_MIN)])
-    local = F.first(first_row).over(C.running([key], [order]))
-    return (df.withColumn(f"first_{first_of}", F.coalesce(F.col("_c_first"), local)["v"])
-              .drop("_c_first", C.BLOCK))
+    df = C.add_carry_rows(df, [key], [C.Carry("_c_first", first_of_block, C.PREV_MIN)])
+    first = F.first(F.coalesce("_c_first", first_row)).over(C.running([key], [order]))
+    return C.without_carry_rows(df.withColumn(f"first_{first_of}", first["v"])).drop("_c_first")
 
 
 def previous_value(df: DataFrame, key: str = "id", order: str = "seq",
