@@ -101,11 +101,9 @@ def previous_value(df: DataFrame, key: str = "id", order: str = "seq",
     name = name or f"previous_{value}"
     df = _prep(df, order, width)
     last_of_block = F.struct(F.max(order).alias("o"), F.max_by(value, order).alias("v"))
-    df = C.attach_carry(df, [key], [C.Carry("_c_last", last_of_block, C.PREV_MAX)])
-    local = F.lag(value).over(C.block_window([key], [order]))
-    is_first_in_block = F.row_number().over(C.block_window([key], [order])) == 1
-    prev = F.when(is_first_in_block, F.col("_c_last")["v"]).otherwise(local)
-    return df.withColumn(name, prev).drop("_c_last", C.BLOCK)
+    df = C.add_carry_rows(df, [key], [C.Carry("_c_last", last_of_block, C.PREV_MAX)])
+    known = F.when(F.col(C.IS_CARRY), F.col("_c_last")["v"]).otherwise(F.col(value))
+    return C.without_carry_rows(df.withColumn(name, F.lag(known).over(C.block_window([key], [order])))).drop("_c_last")
 
 
 def count_groups(df: DataFrame, n: int, key: str = "id", order: str = "seq",

@@ -74,6 +74,7 @@ def test_no_window_orders_all_blocks_of_a_key(spark):
     lambda df: rolling.rolling_extreme(df, how="min"),
     rolling.first_value_and_current,
     rolling.running_count,
+    rolling.previous_value,
 ])
 def test_rows_are_sorted_once_and_not_joined(spark, operator):
     df = spark.createDataFrame([(1, "a", 1, 1.0)], READING)
