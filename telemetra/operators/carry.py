@@ -61,6 +61,16 @@ class Carry:
     mode: str
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by ``columns`` to as many tasks as the session sets for shuffles.
+
+    Adaptive execution merges the partitions of other shuffles up to 64 MB of
+    compressed rows, which take many times as much memory once a task sorts or
+    groups them. These it leaves as they are.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def with_block(df: DataFrame, order: str, width: int) -> DataFrame:
     """Add the block column for ``order``."""
     name = f"`{order}`"
@@ -152,7 +162,8 @@ def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry],
     whose key has no earlier (or later) block get null for prev/next values.
     Keys must not be null.
     """
-    return df.join(_block_carries(df, keys, carries, levels, fan_out), on=[*keys, BLOCK], how="left")
+    group = [*keys, BLOCK]
+    return spread(df, *group).join(_block_carries(df, keys, carries, levels, fan_out), on=group, how="left")
 
 
 def block_window(keys: Sequence[str], order: Sequence[str | Column]) -> Window:

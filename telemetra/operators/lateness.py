@@ -129,7 +129,8 @@ def lateness_counts(classified: DataFrame, key: str = "id") -> DataFrame:
     """Per key and window, how many readings were on time, late accepted and dropped."""
     def n(cls):
         return F.count(F.when(F.col("class") == cls, F.lit(1))).alias(cls)
-    out = classified.groupBy(key, "_start").agg(n(ON_TIME), n(LATE_OK), n(TOO_LATE))
+    rows = C.spread(classified.select(key, "_start", "class"), key, "_start")
+    out = rows.groupBy(key, "_start").agg(n(ON_TIME), n(LATE_OK), n(TOO_LATE))
     return out.select(key, F.timestamp_seconds("_start").alias("window_start"),
                       ON_TIME, LATE_OK, TOO_LATE)
 
