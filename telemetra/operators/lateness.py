@@ -81,7 +81,7 @@ def final_windows(classified: DataFrame, size_s: int = 15, key: str = "id",
                   order: str = "seq") -> DataFrame:
     """The final state of every window over its accepted readings."""
     accepted = classified.filter(F.col("class").isin(ON_TIME, LATE_OK))
-    out = (accepted.groupBy(key, "_start")
+    out = (C.spread(accepted.select(key, "_start", order, "ts", "temperature"), key, "_start").groupBy(key, "_start")
            .agg(F.min("temperature").alias("min_temperature"),
                 F.max_by("ts", order).alias("last_ts"),
                 F.count(F.lit(1)).alias("accepted")))
