@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.operators.carry import spread
+
 
 def seconds_window(ts: Column, size_s: int, slide_s: int | None = None,
                    offset_s: int = 0) -> Column:
@@ -76,9 +78,9 @@ def sessions(df: DataFrame, gap_s: int = 10, key: str = "id") -> DataFrame:
     the session merge as at most one row per second of event time rather
     than one row per reading. Readings exactly ``gap_s`` apart share a session.
     """
-    per_second = (df.groupBy(key, "ts")
+    per_second = (spread(df.select(key, "ts", "temperature"), key, "ts").groupBy(key, "ts")
                   .agg(F.count(F.lit(1)).alias("_n"), F.min("temperature").alias("_min")))
-    out = (per_second
+    out = (spread(per_second, key)
            .groupBy(key, F.session_window(F.timestamp_seconds("ts"), f"{gap_s} seconds").alias("_s"))
            .agg(F.sum("_n").alias("readings"), F.min("_min").alias("min_temperature")))
     return out.select(key, F.col("_s.start").alias("session_start"),
