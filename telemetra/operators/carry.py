@@ -146,7 +146,7 @@ def add_carry_rows(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry])
     known = reduce(and_, [F.col(k).isNotNull() for k in keys])
     carry = _block_carries(df, keys, carries).filter(carried & known)
     rows = df.select(*group, *[c for c in df.columns if c not in group])
-    return rows.unionByName(carry.withColumn(IS_CARRY, F.lit(True)), allowMissingColumns=True)
+    return spread(rows.unionByName(carry.withColumn(IS_CARRY, F.lit(True)), allowMissingColumns=True), *group)
 
 
 def without_carry_rows(df: DataFrame) -> DataFrame:
