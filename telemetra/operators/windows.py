@@ -52,12 +52,14 @@ def window_min_count(df: DataFrame, size_s: int, slide_s: int | None = None,
     """Minimum temperature (and reading count) per key and event-time window.
 
     Covers tumbling (``slide = size``), offset and sliding windows; a reading
-    falls in every window that contains its ts.
+    falls in every window that contains its ts. Readings are dealt out by window
+    first, so no task holds the windows of a whole input file.
     """
     aggs = [F.min("temperature").alias("min_temperature")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("readings"))
-    out = df.groupBy(key, seconds_window(F.col("ts"), size_s, slide_s, offset_s).alias("_w")).agg(*aggs)
+    rows = df.select(key, seconds_window(F.col("ts"), size_s, slide_s, offset_s).alias("_w"), "temperature")
+    out = spread(rows, key, "_w").groupBy(key, "_w").agg(*aggs)
     return out.select(key, F.col("_w.start").alias("window_start"), *[a for a in
                       (["min_temperature", "readings"] if with_count else ["min_temperature"])])
 
