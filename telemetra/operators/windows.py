@@ -1,9 +1,9 @@
 """Time windows over readings: tumbling, offset, sliding, session and hourly.
 
 Event time is epoch seconds (``ts``); windows are ``[start, end)`` aligned
-to the epoch plus an optional offset. All aggregations here are algebraic,
-so they combine map-side before the shuffle and a hot sensor costs no more
-than its share of partial aggregates.
+to the epoch plus an optional offset. Where a sensor has few readings in a
+window or second, they are dealt out by it before they are combined, so a hot
+sensor is spread over many tasks. Other aggregations combine before the shuffle.
 """
 
 from __future__ import annotations
