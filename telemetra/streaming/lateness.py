window_firing_stream: sort a batch once by window

Symptom: On large batches, window_firing_stream spilled sorted readings to disk several times over.
Evidence: A batch's classified readings were shuffled and sorted by arrival three times (for on-time, late and too late ones), grouped, sorted again by window, and sorted once more by kind for writing.
Fix: One pass over each window's readings in order of arrival now gives firings, open and closed windows and late readings; a task writes each kind to a file of its own as the rows come, without a sort. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 1026 s, shuffle 4.45 -> 2.08 GB, spill 0.26 -> 0.00 GB, read 17.41 -> 8.53 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 940 -> 101 MB; at 6 GB of input CPU 6236 -> 4862 s, shuffle 25.82 -> 12.29 GB, spill 14.02 -> 0.15 GB, read 110.54 -> 53.73 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 1218 -> 997 s, shuffle 4.26 -> 2.03 GB, spill 0.22 -> 0.00 GB, read 17.26 -> 8.44 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 940 -> 101 MB.

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.functions.readings import rejection_reason
+from telemetra.operators.carry import spread
 from telemetra.operators.lateness import LATE_OK, ON_TIME, TOO_LATE, classify_lateness
 
 #: Rows of all kinds. For windows, ``seq`` and ``ts`` are those of the last accepted reading,
@@ -33,6 +34,8 @@ from telemetra.operators.lateness import LATE_OK, ON_TIME, TOO_LATE, classify_la
 ROWS = ("id string, start bigint, seq bigint, ts bigint, temperature double, accepted bigint, "
         "fired boolean, kind string, table string")
 _COLUMNS = [column.split()[0] for column in ROWS.split(", ")]
+#: The kinds of rows, each in files of its own.
+TABLES = ("firing", "closed", "open", "late", "quarantine", "clock")
 
 
 def _aligned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -43,35 +46,37 @@ def _aligned(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def advance_windows(classified: DataFrame, open_windows: DataFrame, watermark: int | None,
                     size_s: int, lateness_s: int) -> DataFrame:
-    """Firings, closed windows and open windows after a batch of classified readings.
+    """Firings, closed windows, open windows and late readings after a batch of classified readings.
 
     ``open_windows`` are those before the batch, ``watermark`` is the one after
-    it. On-time readings of a window all arrive before its late ones, so they
-    are summed up to one row first.
+    it. A window's rows are its state before the batch, then its on-time, its
+    accepted late and its too late readings, in this order of arrival. So one
+    pass in that order gives every result: readings are dealt out by window,
+    and sorted, once.
     """
+    columns = ["id", "start", "seq", "ts", "temperature", "accepted", "class"]
     arrived = classified.withColumnRenamed("_start", "start").withColumn("accepted", F.lit(1).cast("bigint"))
-    columns = ["id", "start", "seq", "ts", "temperature", "accepted"]
-    on_time = (open_windows.filter(~F.col("fired")).select(columns)
-               .union(arrived.filter(F.col("class") == ON_TIME).select(columns))
-               .groupBy("id", "start").agg(
-                   F.max("seq").alias("_seq"), F.max_by("ts", "seq").alias("ts"),
-                   F.min("temperature").alias("temperature"), F.sum("accepted").alias("accepted"))
-               .withColumnRenamed("_seq", "seq").select(*columns, F.lit("on_time").alias("kind")))
-    fired = open_windows.filter("fired").select(*columns, F.lit(None).cast("string").alias("kind"))
-    late = arrived.filter(F.col("class") == LATE_OK).select(*columns, F.lit("late").alias("kind"))
+    before = open_windows.withColumn("class", F.when(F.col("fired"), "fired").otherwise(ON_TIME))
+    rows = spread(before.select(columns).union(arrived.select(columns)), "id", "start")
 
     in_order = Window.partitionBy("id", "start").orderBy("seq")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("*", F.lead("class", 1, TOO_LATE).over(in_order).alias("_next"),
+                       F.min("temperature").over(so_far).alias("_min"), F.sum("accepted").over(so_far).alias("_accepted"))
     ended = F.lit(watermark) >= F.col("start") + size_s
     closed = F.lit(watermark) >= F.col("start") + size_s + lateness_s
-    last = F.lead("seq").over(in_order).isNull()
+    too_late = F.col("class") == TOO_LATE
+    kind = (F.when((F.col("class") == ON_TIME) & (F.col("_next") != ON_TIME), "on_time")
+            .when(F.col("class") == LATE_OK, "late"))
     tables = F.array_compact(F.array(
-        F.when(F.col("kind").isNotNull() & ended, F.lit("firing")),
-        F.when(last, F.when(closed, F.lit("closed")).otherwise(F.lit("open")))))
-    results = on_time.union(fired).union(late).select(
-        "id", "start", "seq", "ts", F.min("temperature").over(so_far).alias("temperature"),
-        F.sum("accepted").over(so_far).alias("accepted"), ended.alias("fired"), "kind", tables.alias("_tables"))
-    return _aligned(results.withColumn("table", F.explode("_tables")))
+        F.when(too_late, "late"),
+        F.when(kind.isNotNull() & ended, "firing"),
+        F.when(~too_late & (F.col("_next") == TOO_LATE), F.when(closed, "closed").otherwise("open"))))
+    return _aligned(rows.select(
+        "id", F.when(~too_late, F.col("start")).alias("start"), "seq", "ts",
+        F.when(too_late, F.col("temperature")).otherwise(F.col("_min")).alias("temperature"),
+        F.when(~too_late, F.col("_accepted")).alias("accepted"), F.when(~too_late, ended).alias("fired"),
+        kind.alias("kind"), F.explode(tables).alias("table")))
 
 
 def windows_with_lateness(readings: DataFrame, base: str, checkpoint: str, size_s: int = 15,
@@ -83,7 +88,9 @@ def windows_with_lateness(readings: DataFrame, base: str, checkpoint: str, size_
     from ``checkpoint``, open windows and the watermark continue where they were.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark = batch.sparkSession  # the stream's own, so the setting ends with it
+        # A task writes its rows to one file of each kind as they come, instead of sorting them by kind first.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(TABLES))
         before = (spark.read.schema(ROWS).parquet(f"{base}/batch={batch_id - 1}") if batch_id
                   else spark.createDataFrame([], ROWS))
         checked = batch.withColumn("kind", rejection_reason(*map(F.col, (
@@ -96,10 +103,9 @@ def windows_with_lateness(readings: DataFrame, base: str, checkpoint: str, size_
             classified = classify_lateness(valid, size_s, delay_s, lateness_s, reached=known)
             windows = advance_windows(classified, before.filter("table = 'open'"),
                                       None if reached is None else reached - delay_s, size_s, lateness_s)
-            late = _aligned(classified.filter(F.col("class") == TOO_LATE), table=F.lit("late"))
             rejected = _aligned(checked.filter("kind != 'ok'"), table=F.lit("quarantine"))
             clock = _aligned(spark.range(1).drop("id"), ts=F.lit(reached).cast("bigint"), table=F.lit("clock"))
-            (windows.union(late).union(rejected).union(clock)
+            (windows.union(rejected).union(clock)
              .write.mode("overwrite").partitionBy("table").parquet(f"{base}/batch={batch_id}"))
         finally:
             checked.unpersist()

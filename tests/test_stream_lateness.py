@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from telemetra.operators import lateness
-from telemetra.streaming.lateness import window_firings, window_results, windows_with_lateness
+from telemetra.streaming.lateness import ROWS, advance_windows, window_firings, window_results, windows_with_lateness
 
 SCHEMA = "seq bigint, id string, ts bigint, temperature double, arrived_at timestamp"
 ARRIVED = dt.datetime(1970, 1, 1, 0, 30, tzinfo=dt.timezone.utc)
@@ -61,3 +61,30 @@ def test_windows_do_not_depend_on_batches(spark, parts):
     assert lateness.late_output(batch).count() > 5
     rejected = {r.seq: r.kind for r in written.filter("table = 'quarantine'").collect()}
     assert rejected == {200: "null_id", 201: "null_ts", 202: "nan_temperature", 203: "ts_out_of_range"}
+
+
+def test_a_batch_is_sorted_once_by_arrival_and_once_by_window(spark):
+    rows = spark.createDataFrame([r[:4] for r in TRACE], SCHEMA.rsplit(",", 1)[0])
+    windows = advance_windows(lateness.classify_lateness(rows), spark.createDataFrame([], ROWS), 92, 15, 60)
+    plan = windows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("RepartitionByExpression" in line for line in plan) == 2
+    assert not any("Aggregate" in line and "start" in line for line in plan)
+
+
+def test_repeated_readings_and_batches_without_valid_ones(spark):
+    # Made up: every reading comes twice with the same position, then a batch has none that is valid.
+    landing, work = tempfile.mkdtemp(prefix="late-in-"), tempfile.mkdtemp(prefix="late-")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    _arrive(spark, landing, [(*r, ARRIVED) for r in TRACE[:8] for _ in range(2)], 0)
+    _arrive(spark, landing, [(20, None, 5, 1.0, ARRIVED), (21, "k", None, None, ARRIVED)], 1)
+    _arrive(spark, landing, [(*r, ARRIVED) for r in TRACE[8:] for _ in range(2)], 2)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    assert windows_with_lateness(stream, f"{work}/out", f"{work}/checkpoint", available_now=True).awaitTermination(120)
+    got = {(r.id, r.window_start.timestamp()): tuple(r)[3:] for r in window_results(spark, f"{work}/out").collect()}
+    # Minimum temperature, last event time and accepted readings.
+    assert got == {("k", 0): (10.0, 6, 6), ("k", 15): (25.0, 18, 2), ("j", 15): (1.0, 20, 4), ("k", 75): (26.0, 79, 6),
+                   ("j", 90): (3.0, 95, 2)}
+    late = spark.read.parquet(f"{work}/out").filter("table = 'late'")
+    assert sorted(map(tuple, late.select("seq", "start", "temperature", "accepted").collect())) == [
+        (9, None, 5.0, None)] * 2 + [(11, None, 1.0, None)] * 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
