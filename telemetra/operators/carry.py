sensor_health_daily: deal readings out twice instead of three times

Symptom: sensor_health_daily moved about twelve times as much data between tasks as it read.
Evidence: On 5,000,000 readings (50 MB), 104 of 619 MB shuffled were a second copy of all readings, dealt out by arrival only to sum up each sensor's blocks; 97 MB were groups of equal readings, dealt out again to find the first of each.
Fix: Blocks are summed up from the readings as they were read, before the watermark is known. Re-sent readings are now a day's valid readings less the first arrivals, which one grouping gives. Results are unchanged, also for readings without an arrival time.
Effect: at 1 GB of input CPU 1119 -> 922 s, shuffle 6.72 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 5116 -> 4047 s, shuffle 41.25 -> 27.57 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1118 -> 864 s, shuffle 6.66 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -155,15 +155,17 @@ def without_carry_rows(df: DataFrame) -> DataFrame:
 
 
 def attach_carry(df: DataFrame, keys: Sequence[str], carries: Sequence[Carry],
-                 levels: int | None = None, fan_out: int | None = None) -> DataFrame:
+                 levels: int | None = None, fan_out: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Join each row with the carried values of its (keys, block).
 
     ``df`` must already hold the block column (see :func:`with_block`). Rows
     whose key has no earlier (or later) block get null for prev/next values.
-    Keys must not be null.
+    Keys must not be null. Where ``df`` was costly to compute, ``source`` can
+    name a cheaper frame with the same rows to sum the blocks up from.
     """
     group = [*keys, BLOCK]
-    return spread(df, *group).join(_block_carries(df, keys, carries, levels, fan_out), on=group, how="left")
+    carried = _block_carries(df if source is None else source, keys, carries, levels, fan_out)
+    return spread(df, *group).join(carried, on=group, how="left")
 
 
 def block_window(keys: Sequence[str], order: Sequence[str | Column]) -> Window:

@@ -29,15 +29,19 @@ def reading_verdicts(readings: DataFrame, threshold: float = 10.0, size_s: int =
     rows = readings.filter(F.col("id").isNotNull()).select(
         "seq", "id", "arrived_at", valid.alias("valid"), F.when(valid, F.col("ts")).alias("ts"),
         F.when(has_number(F.col("temperature")), F.col("temperature")).alias("number"))
-    rows = classify_lateness(rows, size_s, delay_s, lateness_s, width=width)
+    late = F.col("valid") & (F.col("class") == TOO_LATE)
+    classified = classify_lateness(rows, size_s, delay_s, lateness_s, width=width).select(
+        "seq", "id", "arrived_at", "valid", "number", late.alias("too_late"))
 
     def last(value: str) -> Column:
         """The value of a block's last reading that has one, with its place in front."""
         there = F.when(F.col(value).isNotNull(), F.col("seq"))
         return F.when(F.max(there).isNotNull(), F.struct(F.max(there).alias("o"), F.max_by(value, there).alias("v")))
 
-    rows = C.attach_carry(C.with_block(rows, "seq", width), ["id"], [
-        C.Carry("_number", last("number"), C.PREV_MAX), C.Carry("_arrived", last("arrived_at"), C.PREV_MAX)])
+    # What a sensor's earlier blocks carry doesn't depend on the watermark, so it is summed up from the rows before it.
+    rows = C.attach_carry(C.with_block(classified, "seq", width), ["id"], [
+        C.Carry("_number", last("number"), C.PREV_MAX), C.Carry("_arrived", last("arrived_at"), C.PREV_MAX)],
+        source=C.with_block(rows, "seq", width))
     before = C.block_window(["id"], ["seq"]).rowsBetween(Window.unboundedPreceding, -1)
 
     def previous(value: str, carried: str) -> Column:
@@ -46,21 +50,22 @@ def reading_verdicts(readings: DataFrame, threshold: float = 10.0, size_s: int =
     change = F.abs(F.col("number") - previous("number", "_number"))
     silence = F.unix_micros("arrived_at") - F.unix_micros(previous("arrived_at", "_arrived"))
     return rows.select(
-        "id", F.to_date("arrived_at").alias("day"), "valid", (F.col("valid") & (F.col("class") == TOO_LATE)).alias("too_late"),
+        "id", F.to_date("arrived_at").alias("day"), "valid", "too_late",
         F.coalesce((change > threshold) & ~F.isnan(change), F.lit(False)).alias("jump"),
         F.floor(silence / 1_000_000).alias("silence"))
 
 
-def resent_per_day(readings: DataFrame) -> DataFrame:
-    """``id, day, resent``: valid readings that repeat an earlier one of any day.
+def resent_per_day(days: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``resent`` to ``days``: valid readings that repeat an earlier one of any day.
 
-    Copies are summed up by day before the first of them is looked for.
+    ``days`` has ``id, day`` and the number of ``valid`` readings. All of these
+    are re-sent but the first arrivals, which are counted by their own day.
     """
     valid = readings.filter(is_valid_reading(F.col("id"), F.col("ts"), F.col("temperature"), F.col("arrived_at")))
-    copies = valid.groupBy("id", "ts", "temperature", F.to_date("arrived_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("_copies"), F.min("seq").alias("_first"))
-    earliest = F.min("_first").over(Window.partitionBy("id", "ts", "temperature"))
-    return copies.select("id", "day", (F.col("_copies") - (F.col("_first") == earliest).cast("bigint")).alias("resent"))
+    first = valid.groupBy("id", "ts", "temperature").agg(F.min_by(F.to_date("arrived_at"), "seq").alias("day"))
+    firsts = first.groupBy("id", "day").agg(F.count(F.lit(1)).alias("_firsts"))
+    return days.join(firsts, ["id", "day"], "left").withColumn(
+        "resent", F.col("valid") - F.coalesce("_firsts", F.lit(0).cast("bigint")))
 
 
 def daily_health(readings: DataFrame, **settings) -> DataFrame:
@@ -69,13 +74,8 @@ def daily_health(readings: DataFrame, **settings) -> DataFrame:
     ``readings`` has ``seq, id, ts, temperature, arrived_at``; see
     :func:`reading_verdicts` for the settings.
     """
-    verdicts = reading_verdicts(readings, **settings).groupBy("id", "day").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_if(~F.col("valid")).alias("invalid"), F.lit(0).cast("bigint").alias("resent"),
+    days = reading_verdicts(readings, **settings).groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"),
         F.count_if("too_late").alias("too_late"), F.count_if("jump").alias("jumps"),
         F.max("silence").alias("longest_silence"))
-    none = F.lit(0).cast("bigint")
-    resent = resent_per_day(readings).select(
-        "id", "day", *[(F.col(c) if c == "resent" else none).alias(c) for c in COUNTS],
-        F.lit(None).cast("bigint").alias("longest_silence"))
-    return verdicts.unionByName(resent).groupBy("id", "day").agg(
-        *[F.sum(c).alias(c) for c in COUNTS], F.max("longest_silence").alias("longest_silence"))
+    return resent_per_day(days, readings).select("id", "day", *COUNTS, "longest_silence")

@@ -167,3 +167,22 @@ def test_daily_health_of_a_sensor(spark):
         got = {(r.id, r.day.day): tuple(r)[2:] for r in daily_health(table, width=width).collect()}
         # readings, invalid, re-sent, too late, jumps, longest silence
         assert got == {("a", 2): (6, 2, 1, 1, 2, 591), ("b", 2): (1, 0, 0, 0, 0, None), ("a", 3): (2, 1, 1, 1, 0, 42_699)}
+
+
+def test_daily_health_deals_readings_out_twice(spark):
+    table = spark.createDataFrame([(1, "a", T, 5.0, NOON)], READINGS)
+    plan = daily_health(table)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # By arrival for the watermark, and by sensor; equal readings are only counted.
+    assert sum("RepartitionByExpression" in line for line in plan) == 2
+    assert not any(" Window [" in line and "temperature" in line for line in plan)
+
+
+def test_daily_health_of_odd_readings(spark):
+    # Without an arrival there is no day, and no saying whether the reading is valid.
+    rows = [(1, "a", T, 5.0, None), (2, "a", T, 5.0, NOON), (3, "a", T, -0.0, NOON), (4, "a", T, 0.0, NOON),
+            (5, "", T, 1.0, NOON), (6, "a", T, 5.0, NOON + dt.timedelta(hours=13)), (7, "a", T, 5.0, NOON),
+            (8, "a", T, float("inf"), NOON), (9, "a", T, float("inf"), NOON), (10, None, None, None, None)]
+    got = {(r.id, r.day and r.day.day): tuple(r)[2:5] for r in daily_health(spark.createDataFrame(rows, READINGS)).collect()}
+    # readings, invalid, re-sent
+    assert got == {("a", None): (1, 0, 0), ("a", 2): (6, 0, 3), ("", 2): (1, 0, 0), ("a", 3): (1, 0, 1)}
+    assert daily_health(spark.createDataFrame([], READINGS)).collect() == []
