@@ -72,6 +72,15 @@ def curated_batch(checked: DataFrame, before: DataFrame, retention_days: int) ->
     return fresh.join(kept, "arrival_seq", "left").withColumn("table", table).select(_COLUMNS)
 
 
+def nothing_before(spark: SparkSession) -> DataFrame:
+    """What comes before the first batch.
+
+    The limit tells the optimizer that there are no rows. It then leaves out all
+    look-ups, for which it would otherwise shuffle the batch.
+    """
+    return spark.createDataFrame([], ROWS).limit(0)
+
+
 def curate_readings(messages: DataFrame, base: str, checkpoint: str, retention_days: int = 7,
                     available_now: bool = False, trigger_seconds: int | None = None) -> StreamingQuery:
     """Keep clean readings of a message stream under ``base``, a folder that all workers share.
@@ -85,7 +94,7 @@ def curate_readings(messages: DataFrame, base: str, checkpoint: str, retention_d
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _written(spark, base).filter(F.col("batch") < batch_id) if batch_id else spark.createDataFrame([], ROWS)
+        before = _written(spark, base).filter(F.col("batch") < batch_id) if batch_id else nothing_before(spark)
         checked = checked_readings(first_arrival(batch.select(columns), MESSAGE, "arrival_seq")).persist()
         try:
             (curated_batch(checked, before, retention_days).hint("rebalance", "table", "dt")

@@ -16,7 +16,9 @@ from telemetra.operators.health import daily_health
 from telemetra.operators.offsets import missing_runs
 from telemetra.operators.recovery import recovered_readings, still_rejected
 from telemetra.operators.windows import restated_windows
-from telemetra.streaming.curation import curate_readings, curated_readings, rejected_messages
+from telemetra.streaming.curation import (
+    ROWS, checked_readings, curate_readings, curated_batch, curated_readings, nothing_before, rejected_messages,
+)
 
 MESSAGES = ("arrival_seq bigint, topic string, kafka_partition int, msg_offset bigint, value string, "
             "arrived_at timestamp, extra string")
@@ -98,6 +100,18 @@ def test_curated_readings_across_restarts(spark, parts):
     assert glob.glob(f"{base}/tables/batch=0/table=readings/dt=2026-03-02/*.parquet")
 
 
+def test_first_batch_looks_nothing_up(spark):
+    # With missing topics and texts, and readings that come twice.
+    odd = [(900 + i, topic, 0, i // 2, value, NOON, None) for i, (topic, value) in enumerate(
+        [(None, f"k,{T},1"), (None, f"k,{T},1"), ("t", None), (None, None), ("t", f"k,{T},-0.0"), ("u", f"k,{T},0.0")])]
+    checked = checked_readings(spark.createDataFrame(_feed(60) + odd, MESSAGES))
+    got = curated_batch(checked, nothing_before(spark), 7)
+    assert "LeftAnti" not in got._jdf.queryExecution().optimizedPlan().toString()
+    looked_up = curated_batch(checked, spark.createDataFrame([], ROWS), 7)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, looked_up.collect()))
+    assert {r["table"] for r in got.collect()} == {"readings", "copies", "quarantine"}
+
+
 @pytest.mark.parametrize("width", [2, 5, 1 << 20])
 def test_missing_runs_cross_block_edges(spark, width):
     rng = random.Random(width)
